@@ -6,8 +6,6 @@ so results never depend on the session time zone.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,7 +27,10 @@ PARTIAL_DATE_TIME_TEXT = (
 _MIN_SECONDS = -62135596800 - 2 * 86400
 _MAX_SECONDS = 253402300799 + 2 * 86400
 
-_EPOCH_NTZ = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:
@@ -45,7 +46,7 @@ def epoch_millis_to_local(ms: Column, tz: str) -> Column:
     """Epoch milliseconds, truncated toward zero to seconds, as local time in ``tz``."""
     seconds = ((ms - ms % 1000) / 1000).cast("long")
     seconds = F.when(seconds.between(_MIN_SECONDS, _MAX_SECONDS), seconds)
-    utc = F.timestamp_add("SECOND", seconds, _EPOCH_NTZ)
+    utc = F.timestamp_add("SECOND", seconds, _epoch_ntz())
     return _in_years(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc))
 
 
@@ -101,7 +102,7 @@ def date_to_epoch_millis(day: Column, tz: str = "UTC") -> Column:
     """Epoch milliseconds of local midnight in ``tz`` of a DATE."""
     local_midnight = day.cast("timestamp_ntz")
     utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), local_midnight)
-    return F.timestamp_diff("MILLISECOND", _EPOCH_NTZ, utc)
+    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), utc)
 
 
 def reformat_datetime(raw: Column) -> Column:
@@ -125,7 +126,7 @@ def reformat_datetime(raw: Column) -> Column:
 def epoch_millis_to_utc_date(ms: Column) -> Column:
     """Epoch milliseconds as the UTC calendar date (floor), NULL outside years 1-9999."""
     ok = ms.between(_MIN_SECONDS * 1000, _MAX_SECONDS * 1000)
-    return _in_years(F.timestamp_add("MILLISECOND", F.when(ok, ms), _EPOCH_NTZ)).cast("date")
+    return _in_years(F.timestamp_add("MILLISECOND", F.when(ok, ms), _epoch_ntz())).cast("date")
 
 
 def iso_date_text(text: Column) -> Column:

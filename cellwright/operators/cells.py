@@ -51,16 +51,18 @@ def cells_to_table(
     input appears, even one with none of the qualifiers, unless ``only_with_cells``
     is set, in which case cells of other qualifiers are filtered out at the scan.
 
-    All qualifiers are decoded by one aggregation keyed on the row key: one shuffle,
-    with versions collapsed map-side.
+    Versions are first collapsed per cell (partially, before the shuffle); then
+    each row key gathers its current cells of the wanted qualifiers into a map.
+    That list is bounded by the number of qualifiers, whatever the key's history.
     """
+    wanted = (F.col("family") == family) & F.col("qualifier").isin(list(qualifiers))
     if only_with_cells:
-        cells = cells.filter((F.col("family") == family) & F.col("qualifier").isin(list(qualifiers)))
-    in_family = F.col("family") == family
-    aggs = [_newest(in_family & (F.col("qualifier") == q)).alias(q) for q in qualifiers]
-    table = cells.groupBy(F.col("row_key").alias(key)).agg(*aggs)
+        cells = cells.filter(wanted)
+    current = latest_cells(cells)
+    entries = F.collect_list(F.when(wanted, F.struct(F.col("qualifier"), F.col("value"))))
+    table = current.groupBy(F.col("row_key").alias(key)).agg(F.map_from_entries(entries).alias("_cells"))
     conv = utf8_text if decode == "text" else (lambda c: c)
-    return table.select(key, *[conv(F.col(f"`{q}`.value")).alias(q) for q in qualifiers])
+    return table.select(key, *[conv(F.col("_cells")[q]).alias(q) for q in qualifiers])
 
 
 _ENCODABLE = (T.StringType, T.IntegerType, T.LongType)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,10 +14,13 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write intermediate tables and default outputs below this folder, so
     that every executor can read them and lost executors do not lose them.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # On a local master every executor runs on this machine, so a local folder is shared.
+        path = tempfile.mkdtemp(prefix="cellwright-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -1,0 +1,39 @@
+"""Versioned Parquet tables written once per micro-batch.
+
+Each micro-batch writes a complete new version to ``<root>/v=<batch id>`` and
+then records the batch id in ``<root>/_commits``.  A batch replayed after a
+restart rewrites the same version from the same inputs, so progress kept in the
+stream's checkpoint is never skipped or applied twice, and readers only ever see
+committed versions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellwright.sources.sinks import path_exists
+
+
+def version_path(root: str, batch_id: int) -> str:
+    return f"{root}/v={batch_id}"
+
+
+def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Id of the newest committed version (older than ``before`` if given), or None."""
+    commits = f"{root}/_commits"
+    if not path_exists(spark, commits):
+        return None
+    c = spark.read.parquet(commits)
+    if before is not None:
+        c = c.filter(F.col("batch_id") < before)
+    return c.agg(F.max("batch_id")).first()[0]
+
+
+def commit(spark: SparkSession, root: str, batch_id: int) -> None:
+    spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode("append").parquet(f"{root}/_commits")
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    v = last_committed(spark, root)
+    return None if v is None else spark.read.parquet(version_path(root, v))
