@@ -87,7 +87,7 @@ def decode_long(value: Column) -> Column:
 def decode_int(value: Column) -> Column:
     """A 4-byte big-endian two's complement value as an int."""
     unsigned = F.conv(F.hex(value), 16, 10).cast("long")
-    return F.shiftrightsigned(F.shiftleft(unsigned, 32), 32).cast("int")
+    return F.shiftright(F.shiftleft(unsigned, 32), 32).cast("int")
 
 
 def check_cell_schema(df: DataFrame, key: str) -> list[str]:
