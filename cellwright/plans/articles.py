@@ -206,3 +206,38 @@ def append_article_puts(spark: SparkSession, tables_dir: str, target_dir: str |
     puts = changes.filter((F.lower(strip_controls(F.col("op"))) == "put") & F.col("doc").isNotNull())
     write_append(puts.select("_id", F.col("doc").alias("_source"), F.lit(1).cast("long").alias("_version")), target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over tables registered under their names; the tests compare them with the jobs.
+
+VALIDATE_ARTICLE_CHANGES_SQL = r"""
+WITH c AS (SELECT DISTINCT seq, op, _id, doc, upsert_doc FROM article_changes),
+     n AS (SELECT *, lower(regexp_replace(op, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS o,
+                  CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' ELSE false END AS doc_ok,
+                  CASE WHEN json_valid(upsert_doc) THEN json_type(upsert_doc) = 'OBJECT' ELSE false END AS up_ok
+           FROM c)
+SELECT seq, _id, op,
+       CASE WHEN _id IS NULL THEN 'null_id'
+            WHEN o IS NULL OR o NOT IN ('put', 'patch', 'upsert', 'delete') THEN 'bad_op'
+            ELSE 'bad_payload' END AS reason
+FROM n
+WHERE _id IS NULL OR o IS NULL OR o NOT IN ('put', 'patch', 'upsert', 'delete')
+   OR (o IN ('put', 'patch', 'upsert') AND NOT doc_ok) OR (o = 'upsert' AND NOT up_ok)
+"""
+
+ARTICLE_KEYS_EXIST_SQL = """
+SELECT DISTINCT l._id, l._id IN (SELECT _id FROM article_docs) AS "exists"
+FROM article_lookups l
+WHERE l._id IS NOT NULL
+"""
+
+MULTI_GET_ARTICLES_SQL = """
+SELECT l.lookup_id, l._id, d._id IS NOT NULL AS found,
+       CASE WHEN json_type(d._source, '$.title') = 'VARCHAR' THEN json_extract_string(d._source, '$.title') END AS title,
+       CASE WHEN json_type(d._source, '$.author') = 'VARCHAR' THEN json_extract_string(d._source, '$.author') END AS author,
+       d._version
+FROM article_lookups l
+LEFT JOIN (SELECT _id, CASE WHEN json_valid(_source) THEN _source END AS _source, _version FROM article_docs) d
+  ON d._id = l._id
+"""

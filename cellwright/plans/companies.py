@@ -331,3 +331,78 @@ def reformat_person_update_time(spark: SparkSession, tables_dir: str) -> DataFra
     """Persons' update-time text as ``yyyy-MM-dd HH:mm:ss``, with no epoch reading."""
     t = C.cells_to_table(read_table(spark, tables_dir, "person_cells"), ["update_time"])
     return t.select("row_key", F.col("update_time").alias("raw"), dates.reformat_datetime(F.col("update_time")).alias("stamp"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) over tables registered under their own names, stating
+# what the queries above return.  The tests compare each query with its statement.
+
+
+def _current_text_sql(table: str, qualifiers: list[str]) -> str:
+    cols = ",\n       ".join(
+        f"max(CASE WHEN family = 'info' AND qualifier = '{q}' THEN decode(value) END) AS {q}" for q in qualifiers
+    )
+    return (
+        f"SELECT row_key,\n       {cols}\n"
+        f"FROM (SELECT row_key, family, qualifier, value, row_number() OVER (\n"
+        f"        PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC) AS rn\n"
+        f"      FROM {table})\nWHERE rn = 1\nGROUP BY row_key"
+    )
+
+
+LATEST_COMPANY_CELLS_SQL = """
+SELECT row_key, family, qualifier, value, ts
+FROM (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC) AS rn
+      FROM company_cells)
+WHERE rn = 1
+"""
+
+DECODE_PERSON_LINKS_SQL = _current_text_sql("person_cells", PERSON_QUALIFIERS)
+
+DECODE_EMAIL_CHECKS_SQL = _current_text_sql("email_cells", EMAIL_QUALIFIERS)
+
+PERSON_COMPANY_LINKS_DISTINCT_SQL = f"""
+SELECT company_id, count(*) AS n_persons
+FROM ({_current_text_sql("person_cells", ["company_id"])})
+GROUP BY company_id
+"""
+
+COMPANIES_WITHOUT_STORED_ID_SQL = f"""
+SELECT row_key, id, id IS NOT NULL AS has_id, coalesce(id = row_key, false) AS id_is_row_key
+FROM ({_current_text_sql("company_cells", ["id"])})
+"""
+
+STAFF_STATUS_BY_STORED_ID_SQL = f"""
+WITH c AS ({_current_text_sql("company_cells", ["id"])}),
+     p AS ({_current_text_sql("person_cells", ["company_id"])})
+SELECT c.row_key, c.id,
+       CAST(CASE WHEN c.id IS NOT NULL AND EXISTS (SELECT 1 FROM p WHERE p.company_id = c.id)
+                 THEN 1 ELSE 0 END AS INTEGER) AS staff_status
+FROM c
+"""
+
+COMPANY_PHONE_OVERRIDE_SQL = f"""
+SELECT c.row_key, c.tel AS old_tel, p.tel, p.row_key AS tel_id
+FROM ({_current_text_sql("company_cells", ["tel"])}) c
+LEFT JOIN ({_current_text_sql("phone_cells", ["tel"])}) p ON p.row_key = c.row_key
+"""
+
+ORPHAN_PERSON_LINKS_SQL = f"""
+WITH keys AS (SELECT DISTINCT row_key FROM company_cells),
+     p AS ({_current_text_sql("person_cells", ["company_id"])})
+SELECT p.row_key, p.company_id,
+       CASE WHEN lower(regexp_replace(p.company_id, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'))
+                 IN (SELECT row_key FROM keys) THEN 'near_miss' ELSE 'missing' END AS kind
+FROM p
+WHERE p.company_id IS NOT NULL AND p.company_id NOT IN (SELECT row_key FROM keys)
+"""
+
+FOUNDING_EPOCH_OR_ZERO_SQL = f"""
+WITH t AS (SELECT row_key, year_established_new AS raw,
+                  regexp_replace(year_established_new, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS s
+           FROM ({_current_text_sql("company_cells", ["year_established_new"])}))
+SELECT row_key, raw,
+       coalesce(CASE WHEN regexp_full_match(s, '[+-]?[0-9]+(\\.[0-9]*)?')
+                     THEN TRY_CAST(regexp_extract(s, '^([+-]?[0-9]+)', 1) AS BIGINT) END, 0) AS epoch
+FROM t
+"""

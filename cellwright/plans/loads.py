@@ -148,3 +148,11 @@ def quarantine_bad_company_cells(spark: SparkSession, tables_dir: str, out_dir:
     clean = cells.select(*C.CELL_COLUMNS).distinct().join(bad.select(*C.CELL_COLUMNS).distinct(), C.CELL_COLUMNS, "left_anti")
     write_overwrite(clean, f"{out}/clean")
     return bad
+
+
+# Reference SQL (DuckDB dialect) for the positional parse, compared with it in the tests.
+PARSE_CONTACT_LINES_SQL = """
+SELECT string_split(value, ',')[1] AS key, string_split(value, ',')[2] AS name,
+       string_split(value, ',')[3] AS age, CAST(len(string_split(value, ',')) AS INTEGER) AS n_fields
+FROM contact_lines
+"""

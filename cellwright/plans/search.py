@@ -97,3 +97,16 @@ def company_name_search(spark: SparkSession, tables_dir: str, q: str = "grile 
     page = S.top_hits(hits, 0, size, key="row_key")
     return page.join(companies.select("row_key", "obj_name"), "row_key").select(
         "rank", "row_key", "obj_name", "_score").orderBy("rank")
+
+
+# Reference SQL (DuckDB dialect) for the unscored searches; the tests compare them with the jobs.
+SEARCH_MATCH_ALL_SQL = """
+SELECT _id, 1.0 AS _score FROM article_docs
+WHERE CASE WHEN json_valid(_source) THEN json_type(_source) = 'OBJECT' ELSE false END
+"""
+
+SEARCH_IDS_SQL = """
+SELECT _id, 1.0 AS _score FROM article_docs
+WHERE CASE WHEN json_valid(_source) THEN json_type(_source) = 'OBJECT' ELSE false END
+  AND _id IN (SELECT _id FROM article_lookups WHERE _id IS NOT NULL)
+"""
