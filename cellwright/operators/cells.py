@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 from cellwright.functions.text import utf8_text
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "ts"]
+# Up to this many qualifiers are decoded by one conditional aggregate (one shuffle);
+# wider tables first collapse versions, then gather a bounded map per row key.
+NARROW_DECODE = 8
 CELL_KEY = ["row_key", "family", "qualifier"]
 
 
@@ -58,10 +61,15 @@ def cells_to_table(
     wanted = (F.col("family") == family) & F.col("qualifier").isin(list(qualifiers))
     if only_with_cells:
         cells = cells.filter(wanted)
+    conv = utf8_text if decode == "text" else (lambda c: c)
+    if len(qualifiers) <= NARROW_DECODE:
+        # Few columns: one aggregation keyed on the row key, a conditional newest version per column.
+        aggs = [_newest((F.col("family") == family) & (F.col("qualifier") == q)).alias(q) for q in qualifiers]
+        table = cells.groupBy(F.col("row_key").alias(key)).agg(*aggs)
+        return table.select(key, *[conv(F.col(f"`{q}`.value")).alias(q) for q in qualifiers])
     current = latest_cells(cells)
     entries = F.collect_list(F.when(wanted, F.struct(F.col("qualifier"), F.col("value"))))
     table = current.groupBy(F.col("row_key").alias(key)).agg(F.map_from_entries(entries).alias("_cells"))
-    conv = utf8_text if decode == "text" else (lambda c: c)
     return table.select(key, *[conv(F.col("_cells")[q]).alias(q) for q in qualifiers])
 
 

@@ -73,8 +73,8 @@ def _matches(toks: Column, terms: Sequence[str]) -> Column:
     return F.arrays_overlap(toks, F.array(*[F.lit(t) for t in terms]))
 
 
-def _hits(df: DataFrame, cond: Column, score: Column, key: str) -> DataFrame:
-    return df.filter(cond).select(key, score.cast("double").alias("_score"))
+def _hits(df: DataFrame, cond: Column, score: Column, key: str, keep: Sequence[str] = ()) -> DataFrame:
+    return df.filter(cond).select(key, score.cast("double").alias("_score"), *keep)
 
 
 def match_all(docs: DataFrame, key: str = "_id") -> DataFrame:
@@ -82,14 +82,16 @@ def match_all(docs: DataFrame, key: str = "_id") -> DataFrame:
     return docs.select(key, F.lit(1.0).alias("_score"))
 
 
-def match(spark: SparkSession, docs: DataFrame, field: str, text: str, key: str = "_id") -> DataFrame:
-    """Documents whose field shares a token with ``text``, scored by BM25."""
+def match(spark: SparkSession, docs: DataFrame, field: str, text: str, key: str = "_id",
+          keep: Sequence[str] = ()) -> DataFrame:
+    """Documents whose field shares a token with ``text``, scored by BM25 (``keep`` columns ride along)."""
     terms = query_tokens(spark, text)
     d = bm25_scores(docs, [field], terms)
-    return _hits(d, _matches(F.col(f"_tok_{field}"), terms), F.col(f"_bm25_{field}"), key)
+    return _hits(d, _matches(F.col(f"_tok_{field}"), terms), F.col(f"_bm25_{field}"), key, keep)
 
 
-def multi_match(spark: SparkSession, docs: DataFrame, fields: Sequence[str], text: str, key: str = "_id") -> DataFrame:
+def multi_match(spark: SparkSession, docs: DataFrame, fields: Sequence[str], text: str, key: str = "_id",
+                keep: Sequence[str] = ()) -> DataFrame:
     """Documents where any field shares a token with ``text``; the best field's BM25 counts."""
     terms = query_tokens(spark, text)
     d = bm25_scores(docs, fields, terms)
@@ -97,7 +99,7 @@ def multi_match(spark: SparkSession, docs: DataFrame, fields: Sequence[str], tex
     for f in fields:
         cond = cond | _matches(F.col(f"_tok_{f}"), terms)
     best = F.greatest(*[F.col(f"_bm25_{f}") for f in fields]) if len(fields) > 1 else F.col(f"_bm25_{fields[0]}")
-    return _hits(d, cond, best, key)
+    return _hits(d, cond, best, key, keep)
 
 
 def terms_match(docs: DataFrame, field: str, terms: Sequence[str], key: str = "_id") -> DataFrame:

@@ -83,20 +83,16 @@ def search_bool(spark: SparkSession, tables_dir: str, m: str = "苯 鄿 marrine
 def article_search_page(spark: SparkSession, tables_dir: str, q: str = "zovenven", offset: int = 0,
                         size: int = 10) -> DataFrame:
     """One page of title-match hits with rank, score and title."""
-    articles = _articles(spark, tables_dir)
-    hits = S.match(spark, articles, "title", q)
-    page = S.top_hits(hits, offset, size)
-    return page.join(articles.select("_id", "title"), "_id").select("rank", "_id", "_score", "title").orderBy("rank")
+    hits = S.match(spark, _articles(spark, tables_dir), "title", q, keep=["title"])
+    return S.top_hits(hits, offset, size).select("rank", "_id", "_score", "title").orderBy("rank")
 
 
 def company_name_search(spark: SparkSession, tables_dir: str, q: str = "grile 有限公司", size: int = 100) -> DataFrame:
     """Top companies by BM25 of ``q`` over their name fields (best field counts)."""
     fields = ["obj_name", "the_enterprise_referred_to_as", "brand_name"]
     companies = C.cells_to_table(read_table(spark, tables_dir, "company_cells"), fields)
-    hits = S.multi_match(spark, companies, fields, q, key="row_key")
-    page = S.top_hits(hits, 0, size, key="row_key")
-    return page.join(companies.select("row_key", "obj_name"), "row_key").select(
-        "rank", "row_key", "obj_name", "_score").orderBy("rank")
+    hits = S.multi_match(spark, companies, fields, q, key="row_key", keep=["obj_name"])
+    return S.top_hits(hits, 0, size, key="row_key").select("rank", "row_key", "obj_name", "_score").orderBy("rank")
 
 
 # Reference SQL (DuckDB dialect) for the unscored searches; the tests compare them with the jobs.
