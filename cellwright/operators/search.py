@@ -34,17 +34,22 @@ def _tf(toks: Column, term: str) -> Column:
     return F.size(F.filter(toks, lambda x: x == F.lit(term)))
 
 
-def bm25_scores(docs: DataFrame, fields: Sequence[str], terms: Sequence[str]) -> DataFrame:
+def bm25_scores(docs: DataFrame, fields: Sequence[str], terms: Sequence[str] | None = None,
+                per_field: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """Add ``_tok_<f>`` token arrays and ``_bm25_<f>`` scores (0 when no term matches).
 
-    ``terms`` are distinct query tokens; scores sum over them.
+    ``terms`` are distinct query tokens used for every field, or ``per_field`` gives
+    each field its own; scores sum over them.  All fields' statistics come from one
+    aggregate.
     """
+    field_terms = dict(per_field) if per_field is not None else {f: list(terms or []) for f in fields}
     toks = {f: f"_tok_{f}" for f in fields}
     d = docs.withColumns({toks[f]: F.coalesce(tokens(F.col(f)), F.array().cast("array<string>")) for f in fields})
-    if not terms:
+    if not any(field_terms.values()):
         return d.withColumns({f"_bm25_{f}": F.lit(0.0) for f in fields})
     stat_cols = []
     for f in fields:
+        terms = field_terms[f]
         t = F.col(toks[f])
         has = F.size(t) > 0
         stat_cols += [F.count(F.when(has, 1)).alias(f"N_{f}"), F.sum(F.when(has, F.size(t))).alias(f"L_{f}")]
@@ -53,6 +58,10 @@ def bm25_scores(docs: DataFrame, fields: Sequence[str], terms: Sequence[str]) ->
     s = stats.select(F.struct(*stats.columns).alias("s")).scalar()
     scores = {}
     for f in fields:
+        terms = field_terms[f]
+        if not terms:
+            scores[f"_bm25_{f}"] = F.lit(0.0)
+            continue
         t = F.col(toks[f])
         n_docs = s[f"N_{f}"].cast("double")
         avgdl = s[f"L_{f}"].cast("double") / n_docs
@@ -209,8 +218,12 @@ def bool_search(spark: SparkSession, docs: DataFrame, must: tuple[str, str], mus
     """
     (mf, mt), (nf, nt), (sf, st), (ff, fv) = must, must_not, should, filter_min
     m_terms, n_terms, s_terms = query_tokens(spark, mt), query_tokens(spark, nt), query_tokens(spark, st)
-    d = bm25_scores(docs, [mf], m_terms).withColumnRenamed(f"_bm25_{mf}", "_m")
-    d = bm25_scores(d.drop(f"_tok_{mf}"), [sf], s_terms).withColumnRenamed(f"_bm25_{sf}", "_s")
+    if mf == sf:
+        d = bm25_scores(docs, [mf], m_terms).withColumnRenamed(f"_bm25_{mf}", "_m")
+        d = bm25_scores(d.drop(f"_tok_{mf}"), [sf], s_terms).withColumnRenamed(f"_bm25_{sf}", "_s")
+    else:
+        d = bm25_scores(docs, [mf, sf], per_field={mf: m_terms, sf: s_terms})
+        d = d.withColumnRenamed(f"_bm25_{mf}", "_m").withColumnRenamed(f"_bm25_{sf}", "_s")
     must_ok = _matches(tokens(F.col(mf)), m_terms)
     not_ok = F.coalesce(~_matches(tokens(F.col(nf)), n_terms), F.lit(True))
     filt = F.exists(tokens(F.col(ff)), lambda t: t >= F.lit(fv))

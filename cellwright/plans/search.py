@@ -83,8 +83,10 @@ def search_bool(spark: SparkSession, tables_dir: str, m: str = "苯 鄿 marrine
 def article_search_page(spark: SparkSession, tables_dir: str, q: str = "zovenven", offset: int = 0,
                         size: int = 10) -> DataFrame:
     """One page of title-match hits with rank, score and title."""
-    hits = S.match(spark, _articles(spark, tables_dir), "title", q, keep=["title"])
-    return S.top_hits(hits, offset, size).select("rank", "_id", "_score", "title").orderBy("rank")
+    articles = searchable_articles(read_table(spark, tables_dir, "article_docs"), strings=["title"])
+    hits = S.match(spark, articles, "title", q, keep=["title_string"])
+    page = S.top_hits(hits, offset, size)
+    return page.select("rank", "_id", "_score", F.col("title_string").alias("title")).orderBy("rank")
 
 
 def company_name_search(spark: SparkSession, tables_dir: str, q: str = "grile 有限公司", size: int = 100) -> DataFrame:

@@ -62,9 +62,13 @@ def doc_scan_raw(docs: DataFrame) -> DataFrame:
     return docs.select("_id", J.field_map(F.col("_source")).alias("fields"))
 
 
-def searchable_articles(docs: DataFrame, fields=("catid", "classify", "author", "id", "title", "content")) -> DataFrame:
-    """Readable articles with their text fields (a JSON string's value or a number's text)."""
-    p = J.parse_members(F.col("_source"), list(fields))
+def searchable_articles(docs: DataFrame, fields=("catid", "classify", "author", "id", "title", "content"),
+                        strings=()) -> DataFrame:
+    """Readable articles with their text fields (a JSON string's value or a number's text).
+
+    Each name in ``strings`` adds ``<name>_string``: the member only if it is a JSON string.
+    """
+    p = J.parse_members(F.col("_source"), list(dict.fromkeys([*fields, *strings])))
     return docs.filter(J.is_json_object(F.col("_source"))).select(
-        "_id", *[J.as_text(p[f]).alias(f) for f in fields]
+        "_id", *[J.as_text(p[f]).alias(f) for f in fields], *[J.as_string(p[f]).alias(f"{f}_string") for f in strings]
     )

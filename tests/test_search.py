@@ -87,3 +87,20 @@ def test_search_page_ranks_and_pages(spark, sf001):
     assert [r["rank"] for r in page1] == [1, 2, 3, 4, 5] and [r["rank"] for r in page2] == [6, 7, 8, 9, 10]
     scores = [round(r["_score"], 6) for r in page1 + page2]
     assert scores == sorted(scores, reverse=True)
+
+
+def test_bool_score_is_must_plus_should(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/article_docs.parquet")
+    articles = searchable_articles(raw)
+    rows = articles.select("_id", "author", "title", "id").collect()
+    authors = {r["_id"]: brute.tokens(r["author"]) for r in rows}
+    titles = {r["_id"]: brute.tokens(r["title"]) for r in rows}
+    m, n, s = "苯 鄿 marrine potarne", "grile", "zovenven"
+    bm_a, bm_t = brute.bm25(authors, brute.tokens(m)), brute.bm25(titles, brute.tokens(s))
+    expected = {}
+    for r in rows:
+        k = r["_id"]
+        if k in bm_a and not set(titles[k]) & set(brute.tokens(n)) and any(t >= "1" for t in brute.tokens(r["id"])):
+            expected[k] = bm_a[k] + bm_t.get(k, 0.0)
+    got = {r["_id"]: r["_score"] for r in SJ.search_bool(spark, sf001, m, n, s, "1").collect()}
+    assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 1e-9 for k in got)
