@@ -98,6 +98,7 @@ def test_merge_is_idempotent_and_new_cells_win(spark, odd, scratch):
 
 
 def test_contact_lines_later_line_wins(spark, scratch):
+    # Made-up feed lines: a header, a short line, a blank line, a repeated key and a trailing CR.
     lines = spark.createDataFrame([("key,name,age",), ("1,a,10",), ("2,b",), ("",), ("1,c,",), ("3,d,5,x\r",)], "value string")
     path = f"{scratch}/lines.parquet"
     lines.coalesce(1).write.parquet(path)

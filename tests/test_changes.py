@@ -91,6 +91,7 @@ def test_hand_made_script(spark):
 
 
 def test_validation_reasons(spark):
+    # Made-up changes, including a deliberately truncated JSON payload.
     changes = spark.createDataFrame(
         [(1, "put", None, "{}", None), (2, "merge", "a", "{}", None), (3, None, "a", None, None),
          (4, "Patch ", "a", '{"x"', None), (5, "upsert", "a", "{}", None), (6, " DELETE", "a", None, None),

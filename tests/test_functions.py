@@ -95,6 +95,7 @@ def test_like_pattern_escapes_literals():
 
 
 def test_json_members_by_type(spark):
+    # Made-up documents, some deliberately truncated or not objects.
     df = _col(spark, ['{"a": 54, "b": "x", "c": null, "d": true, "e": ["p", 1, "q"], "f": {"z": 1}}',
                       '{"a": "85"', "{}", None, "[1]", '{"a": 1, "a": 2}', '{"a": " 7"}'])
     p = J.parse_members(F.col("v"), ["a", "b", "c", "d", "e", "f"])
@@ -111,6 +112,7 @@ def test_json_members_by_type(spark):
 
 
 def test_field_map_keeps_last_repeat(spark):
+    # Made-up documents: a repeated member name and a non-JSON string.
     df = _col(spark, ['{"a": 1, "b": [1, "x"], "a": "y", "c": true, "d": null}', "oops"])
     rows = df.select(J.field_map(F.col("v")).alias("m")).collect()
     assert rows[0]["m"] == {"a": "y", "b": '[1,"x"]', "c": "true", "d": None}

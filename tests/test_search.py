@@ -104,3 +104,20 @@ def test_bool_score_is_must_plus_should(spark, sf001):
             expected[k] = bm_a[k] + bm_t.get(k, 0.0)
     got = {r["_id"]: r["_score"] for r in SJ.search_bool(spark, sf001, m, n, s, "1").collect()}
     assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 1e-9 for k in got)
+
+
+def test_company_name_search_matches_model(spark, sf001):
+    from cellwright.operators import cells as C
+
+    fields = ["obj_name", "the_enterprise_referred_to_as", "brand_name"]
+    table = C.cells_to_table(spark.read.parquet(f"{sf001}/company_cells.parquet"), fields).collect()
+    q = brute.tokens("grile 有限公司")
+    per_field = [brute.bm25({r["row_key"]: brute.tokens(r[f]) for r in table}, q) for f in fields]
+    best = {}
+    for scores in per_field:
+        for k, v in scores.items():
+            best[k] = max(best.get(k, 0.0), v)
+    top = sorted(best.items(), key=lambda kv: (-round(kv[1], 6), kv[0].encode()))[:100]
+    got = SJ.company_name_search(spark, sf001, q="grile 有限公司").orderBy("rank").collect()
+    assert [r["row_key"] for r in got] == [k for k, _ in top]
+    assert [r["rank"] for r in got] == list(range(1, len(top) + 1))
