@@ -115,8 +115,8 @@ def enrich_entities(company: DataFrame, persons: DataFrame, emails: DataFrame, p
     ``person_company_id``; ``emails`` distinct ``(email_company_id, is_valid)``;
     ``phones`` ``(tel_id, ori_tel)``.  All three joins use the company row key, so
     the company side is shuffled once and the partitioning is reused.  A company
-    whose checks hold several verdicts yields one row per verdict, as the index
-    load always did.  Output: the qualifiers (``id`` replaced by the row key, ``tel``
+    whose checks hold several verdicts yields one row per verdict: the side table is
+    distinct on (company, verdict), not on the company.  Output: the qualifiers (``id`` replaced by the row key, ``tel``
     by the phone store's value even when NULL), then ``tel_id`` and ``staff_status``.
     """
     joined = (
