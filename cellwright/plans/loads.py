@@ -156,3 +156,17 @@ SELECT string_split(value, ',')[1] AS key, string_split(value, ',')[2] AS name,
        string_split(value, ',')[3] AS age, CAST(len(string_split(value, ',')) AS INTEGER) AS n_fields
 FROM contact_lines
 """
+
+COMPANY_PACKED_CELLS_SQL = """
+SELECT row_key, 'info' AS family, 'info' AS qualifier,
+       encode(coalesce(obj_name, '') || ':' || coalesce(registered_capital, '')) AS value,
+       CAST(1735689600000 AS BIGINT) AS ts
+FROM (SELECT row_key,
+             max(CASE WHEN family = 'info' AND qualifier = 'obj_name' THEN decode(value) END) AS obj_name,
+             max(CASE WHEN family = 'info' AND qualifier = 'registered_capital' THEN decode(value) END)
+               AS registered_capital
+      FROM (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC) AS rn
+            FROM company_cells)
+      WHERE rn = 1
+      GROUP BY row_key)
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("orphan_person_links", companies.orphan_person_links, companies.ORPHAN_PERSON_LINKS_SQL),
     ("founding_epoch_or_zero", companies.founding_epoch_or_zero, companies.FOUNDING_EPOCH_OR_ZERO_SQL),
     ("parse_contact_lines", loads.parse_contact_lines, loads.PARSE_CONTACT_LINES_SQL),
+    ("company_packed_cells", loads.company_packed_cells, loads.COMPANY_PACKED_CELLS_SQL),
     ("validate_article_changes", articles.validate_article_changes, articles.VALIDATE_ARTICLE_CHANGES_SQL),
     ("article_keys_exist", articles.article_keys_exist, articles.ARTICLE_KEYS_EXIST_SQL),
     ("multi_get_articles", articles.multi_get_articles, articles.MULTI_GET_ARTICLES_SQL),
