@@ -14,7 +14,7 @@ def write_file(path: str, parts: list[bytes]) -> int:
     """Write a new file from its parts and return its size."""
     store, inner = open_store(path)
     store.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-    with store.open_output_stream(inner) as out:
+    with store.open_output_stream(inner, compression=None) as out:
         for part in parts:
             out.write(part)
     return sum(map(len, parts))
