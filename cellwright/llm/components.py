@@ -23,8 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     never gathered in one place, and each round is written to the shared folder.
     """
     spark = edges.sparkSession
-    folder, state, before = new_output_path(spark, "components"), edges.select("u", "v").filter("u <> v"), None
-    turn = 0
+    folder, before, turn = new_output_path(spark, "components"), None, 0
+    edges.select("u", "v").filter("u <> v").write.parquet(f"{folder}/edges")
+    state = spark.read.parquet(f"{folder}/edges")
     while True:
         both = state.union(state.select("v", "u"))
         upward = _point_to_least(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))

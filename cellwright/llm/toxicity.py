@@ -25,7 +25,7 @@ from cellwright.session import table_path
 #: Words in a window, and words between the beginnings of two windows.
 WINDOW, STRIDE = 32, 16
 #: Bytes in the beginning of a word, and in a piece from anywhere within it.
-BEGINNING, PIECE = 6, 5
+BEGINNING, PIECE = 8, 5
 #: Inputs of a word: itself, its beginning, its most telling piece.
 INPUTS = 3
 #: Entries of the table of each input, by hash.
