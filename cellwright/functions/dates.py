@@ -14,13 +14,13 @@ from cellwright.functions.text import strip_controls
 
 # yyyy-MM-dd, optionally followed by space or T and HH:mm:ss with an optional fraction.
 DATE_TIME_TEXT = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]+))?)?$"
+    r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})"
+    r"(?:[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9])(?:\.([0-9]+))?)?\z"
 )
 # yyyy[-MM[-dd[( |T)HH:mm[:ss[.fraction]]]]]
 PARTIAL_DATE_TIME_TEXT = (
-    r"^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2})"
-    r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?)?)?)?$"
+    r"\A([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2})"
+    r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-5][0-9])(?:\.[0-9]+)?)?)?)?)?\z"
 )
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z, widened by two days
 # so that every zone offset can still reach the edge years before the exact year check.
@@ -28,7 +28,6 @@ _MIN_SECONDS = -62135596800 - 2 * 86400
 _MAX_SECONDS = 253402300799 + 2 * 86400
 
 
-
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -83,9 +82,14 @@ def mixed_to_local(raw: Column, tz: str = "UTC") -> Column:
     ).otherwise(parse_date_time_text(trimmed))
 
 
+def _to_seconds(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a TIMESTAMP_NTZ cast to text, which no session zone shifts."""
+    return F.substring(text, 1, 19)
+
+
 def normalize_date_string(raw: Column, tz: str = "UTC") -> Column:
     """Mixed-format date as ``yyyy-MM-dd`` text in ``tz``."""
-    return F.date_format(mixed_to_local(raw, tz), "yyyy-MM-dd")
+    return mixed_to_local(raw, tz).cast("date").cast("string")
 
 
 def normalize_date_typed(raw: Column, tz: str = "UTC") -> Column:
@@ -95,7 +99,8 @@ def normalize_date_typed(raw: Column, tz: str = "UTC") -> Column:
 
 def normalize_timestamp_string(raw: Column, tz: str = "UTC") -> Column:
     """Mixed-format date as ``yyyy-MM-dd HH:mm:ss.SSSS`` text in ``tz``."""
-    return F.date_format(mixed_to_local(raw, tz), "yyyy-MM-dd HH:mm:ss.SSSS")
+    text = mixed_to_local(raw, tz).cast("string")
+    return F.concat(_to_seconds(text), F.lit("."), F.rpad(F.substring(text, 21, 4), 4, "0"))
 
 
 def date_to_epoch_millis(day: Column, tz: str = "UTC") -> Column:
@@ -120,7 +125,7 @@ def reformat_datetime(raw: Column) -> Column:
         F.coalesce(_group(t, p, 5), F.lit("0")).cast("int"),
         F.coalesce(_group(t, p, 6), F.lit("0")).cast("decimal(16,6)"),
     )
-    return F.when(t.rlike(p), F.date_format(_in_years(ts), "yyyy-MM-dd HH:mm:ss"))
+    return F.when(t.rlike(p), _to_seconds(_in_years(ts).cast("string")))
 
 
 def epoch_millis_to_utc_date(ms: Column) -> Column:
@@ -131,7 +136,7 @@ def epoch_millis_to_utc_date(ms: Column) -> Column:
 
 def iso_date_text(text: Column) -> Column:
     """A valid ``yyyy-MM-dd`` string as a DATE, else NULL."""
-    p = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+    p = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
     ts = _make_ntz(
         _group(text, p, 1).cast("int"),
         _group(text, p, 2).cast("int"),

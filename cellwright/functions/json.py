@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from cellwright.functions.numbers import PLAIN_DECIMAL, PLAIN_INTEGER
 
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-_INTEGER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
+_INTEGER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text parses as a JSON object (NULL and other values give false)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def member_names(text: Column) -> Column:
@@ -57,13 +58,17 @@ def as_string_list(v: Column) -> Column:
     return F.transform(strings, lambda x: F.try_variant_get(x, "$", "string"))
 
 
+def as_json_integer(v: Column, dtype: str = "bigint") -> Column:
+    """A JSON integer if it fits ``dtype``; NULL for any other JSON value."""
+    return F.when(kind(v).rlike(_INTEGER_KIND), F.try_variant_get(v, "$", dtype))
+
+
 def as_integer(v: Column, dtype: str = "bigint") -> Column:
     """A JSON integer, or a JSON string of ``[+-]?digits``, if it fits ``dtype``."""
     k = kind(v)
     text = F.try_variant_get(v, "$", "string")
-    from_number = F.when(k.rlike(_INTEGER_KIND), F.try_variant_get(v, "$", dtype))
     from_text = F.when((k == "STRING") & text.rlike(PLAIN_INTEGER), text.try_cast(dtype))
-    return F.coalesce(from_number, from_text)
+    return F.coalesce(as_json_integer(v, dtype), from_text)
 
 
 def as_decimal_number(v: Column) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cellwright.functions.text import strip_controls
 
 # Optional sign, ASCII digits, optionally '.' and more digits; group 1 is the integer part.
-LENIENT_INTEGER = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+LENIENT_INTEGER = r"\A([+-]?[0-9]+)(\.[0-9]+)?\z"
+PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def lenient_integer(text: Column, dtype: str = "int") -> Column:
@@ -34,8 +34,3 @@ def cast_with_default(text: Column, dtype: str = "int", default: int = 0) -> Col
 def epoch_or_zero(text: Column) -> Column:
     """Numeric epoch text as a long; anything else becomes 0."""
     return cast_with_default(text, "long", 0)
-
-
-def strict_long(text: Column) -> Column:
-    """``[+-]?digits`` text with nothing around it, as a long if it fits."""
-    return F.when(text.rlike(PLAIN_INTEGER), text.try_cast("long"))

@@ -1,14 +1,12 @@
 """Loading tables and text feeds into wide-column cell stores, and exporting them sorted.
 
-A cell store here is a folder of Parquet cells.  Loads never rewrite a folder
-they read: the first load creates the store; a later load writes the merged
-store to a new folder next to it and returns that path.
+A cell store here is a folder of committed versions, each a complete set of Parquet
+cells.  A load merges its cells into the newest version and commits the result as the
+next one, so loads add up and none rewrites what it reads.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,9 @@ from cellwright.operators import cells as C
 from cellwright.plans.companies import COMPANY_QUALIFIERS, DEFAULT_LOAD_TS, decode_company_table
 from cellwright.session import new_output_path
 from cellwright.sources.lines import delimited_ingest, field, split_fields
-from cellwright.sources.sinks import path_exists, write_overwrite
+from cellwright.sources.sinks import write_overwrite
 from cellwright.sources.tables import read_table, with_row_order
+from cellwright.streaming.versions import commit, last_committed, read_current, version_path
 
 
 def write_sorted_cells(cells: DataFrame, path: str, num_partitions: int | None = None) -> None:
@@ -26,20 +25,29 @@ def write_sorted_cells(cells: DataFrame, path: str, num_partitions: int | None =
     write_overwrite(C.sort_cells_for_export(cells, num_partitions), path)
 
 
-def load_cells(spark: SparkSession, cells: DataFrame, store: str, incoming_wins: bool = False) -> str:
-    """Load cells into a store folder and return the folder holding the result.
+def read_store(spark: SparkSession, store: str) -> DataFrame | None:
+    """The cells that a store holds after its latest load; None if nothing was loaded yet."""
+    return read_current(spark, store)
+
 
-    An absent store is created.  An existing one is merged (newest ``ts`` wins, or
-    the incoming cell wins when ``incoming_wins``) into a new sibling folder.
+def load_cells(spark: SparkSession, cells: DataFrame, store: str, incoming_wins: bool = False) -> DataFrame:
+    """Load cells into a store, created if absent, and return the cells of this load.
+
+    For a cell that the store has already the newest ``ts`` wins, or the incoming cell
+    when ``incoming_wins``.  Loads into one store must follow each other.
     """
-    if not path_exists(spark, store):
-        write_sorted_cells(C.latest_cells(cells), store)
-        return store
-    existing = spark.read.parquet(store)
-    merged = C.replace_cells(existing, cells) if incoming_wins else C.merge_cells(existing, cells)
-    target = f"{store.rstrip('/')}-{uuid.uuid4().hex}"
-    write_sorted_cells(merged, target)
-    return target
+    version = last_committed(spark, store)
+    number = 0 if version is None else version + 1
+    write_overwrite(cells, f"{store}/loads/{number}")  # computed once, for the store and for the caller
+    incoming = spark.read.parquet(f"{store}/loads/{number}")
+    if version is None:
+        merged = C.latest_cells(incoming)
+    else:
+        existing = spark.read.parquet(version_path(store, version))
+        merged = C.replace_cells(existing, incoming) if incoming_wins else C.merge_cells(existing, incoming)
+    write_sorted_cells(merged, version_path(store, number))
+    commit(spark, store, number)
+    return incoming
 
 
 def _article_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,16 +65,14 @@ def bulk_load_article_cells(spark: SparkSession, tables_dir: str, load_ts: int =
                             store: str | None = None) -> DataFrame:
     """Load readable articles as typed cells (text, 4-byte int, 8-byte long) into a store."""
     cells = C.table_to_cells(_article_source(spark, tables_dir), "_id", "info", load_ts)
-    load_cells(spark, cells, store or new_output_path(spark, "article_cells"))
-    return cells
+    return load_cells(spark, cells, store or new_output_path(spark, "article_cells"))
 
 
 def recode_company_cells(spark: SparkSession, tables_dir: str, load_ts: int = DEFAULT_LOAD_TS,
                          store: str | None = None) -> DataFrame:
     """Write the decoded company table back as text cells; decoding them again gives the table."""
     cells = C.table_to_cells(decode_company_table(spark, tables_dir), "row_key", "info", load_ts)
-    load_cells(spark, cells, store or new_output_path(spark, "company_text_cells"))
-    return cells
+    return load_cells(spark, cells, store or new_output_path(spark, "company_text_cells"))
 
 
 def lines_to_cells(lines: DataFrame, delimiter: str, qualifiers: list[str], ts: int) -> DataFrame:
@@ -88,8 +94,7 @@ def contact_lines_to_cells(spark: SparkSession, tables_dir: str, load_ts: int =
                            store: str | None = None) -> DataFrame:
     """Contact lines ``key,name,age`` as name and age cells, merged into a store (new cells win)."""
     cells = lines_to_cells(read_table(spark, tables_dir, "contact_lines"), ",", ["name", "age"], load_ts)
-    load_cells(spark, cells, store or new_output_path(spark, "contact_cells"), incoming_wins=True)
-    return cells
+    return load_cells(spark, cells, store or new_output_path(spark, "contact_cells"), incoming_wins=True)
 
 
 def parse_contact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +127,7 @@ def sorted_company_cell_export(spark: SparkSession, tables_dir: str, out_dir: st
     """Current company cells written as files sorted by row key, family and qualifier."""
     out = out_dir or new_output_path(spark, "company_cell_export")
     write_sorted_cells(C.latest_cells(read_table(spark, tables_dir, "company_cells")), out, num_partitions)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).orderBy(*C.CELL_KEY)
 
 
 def merge_phone_cells(spark: SparkSession, tables_dir: str, load_ts: int = DEFAULT_LOAD_TS,

@@ -5,7 +5,7 @@ A document's key is ``_id``; its ``id`` member is free text and is never the key
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwright.functions import dates
@@ -15,21 +15,22 @@ from cellwright.functions import json as J
 ARTICLE_FIELDS = ["catid", "classify", "author", "id", "title", "content", "tags", "post_date", "view_count"]
 
 
-def document_state(source: Column, fields=ARTICLE_FIELDS) -> Column:
-    """The document as a struct of text fields (``tags`` a list of strings).
+def with_document_state(df: DataFrame, source: str, name: str, fields=ARTICLE_FIELDS) -> DataFrame:
+    """Add ``name``: the JSON document in ``source`` as a struct of text fields (``tags`` a list of strings).
 
     A text field holds a JSON string's value or a number's JSON text; other JSON
-    values are NULL.  A source that is not a JSON object gives all-NULL fields.
+    values are NULL.  A source that is not a JSON object gives all-NULL fields.  The parsed
+    members stand in a column of their own first, so each document is parsed once.
     """
-    p = J.parse_members(source, fields)
+    parsed = df.withColumn("_members", F.when(J.is_json_object(F.col(source)), J.parse_members(F.col(source), fields)))
+    p = F.col("_members")
     members = [(J.as_string_list(p[f]) if f == "tags" else J.as_text(p[f])).alias(f) for f in fields]
-    empty = [F.lit(None).cast("array<string>" if f == "tags" else "string").alias(f) for f in fields]
-    return F.when(J.is_json_object(source), F.struct(*members)).otherwise(F.struct(*empty))
+    return parsed.withColumn(name, F.struct(*members)).drop("_members")
 
 
 def doc_scan(docs: DataFrame) -> DataFrame:
     """Every exported row as ``_id`` plus a ``doc`` state struct (unreadable rows all NULL)."""
-    return docs.select("_id", document_state(F.col("_source")).alias("doc"))
+    return with_document_state(docs.select("_id", "_source"), "_source", "doc").drop("_source")
 
 
 def typed_articles(docs: DataFrame) -> DataFrame:
@@ -39,10 +40,12 @@ def typed_articles(docs: DataFrame) -> DataFrame:
     or a string of ``[+-]?digits`` that fits a long; ``post_date`` a JSON integer as
     epoch milliseconds or a valid ``yyyy-MM-dd`` string, as a UTC date.
     """
-    p = J.parse_members(F.col("_source"), ARTICLE_FIELDS)
-    post_ms = J.as_integer(p["post_date"], "bigint")
+    members = J.parse_members(F.col("_source"), ARTICLE_FIELDS).alias("_members")
+    readable = docs.filter(J.is_json_object(F.col("_source"))).select("_id", "_version", members)
+    p = F.col("_members")
+    post_ms = J.as_json_integer(p["post_date"])
     post = F.coalesce(dates.epoch_millis_to_utc_date(post_ms), dates.iso_date_text(J.as_string(p["post_date"])))
-    return docs.filter(J.is_json_object(F.col("_source"))).select(
+    return readable.select(
         "_id",
         J.as_string(p["catid"]).alias("catid"),
         J.as_integer(p["classify"]).alias("classify"),
@@ -68,7 +71,8 @@ def searchable_articles(docs: DataFrame, fields=("catid", "classify", "author",
 
     Each name in ``strings`` adds ``<name>_string``: the member only if it is a JSON string.
     """
-    p = J.parse_members(F.col("_source"), list(dict.fromkeys([*fields, *strings])))
-    return docs.filter(J.is_json_object(F.col("_source"))).select(
+    members = J.parse_members(F.col("_source"), list(dict.fromkeys([*fields, *strings]))).alias("_members")
+    p = F.col("_members")
+    return docs.filter(J.is_json_object(F.col("_source"))).select("_id", members).select(
         "_id", *[J.as_text(p[f]).alias(f) for f in fields], *[J.as_string(p[f]).alias(f"{f}_string") for f in strings]
     )

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _norm(path: str) -> str:
-    path = path.rstrip("/")
-    return path[len("file:"):] if path.startswith("file:") else path
+def _one_spelling(path: str) -> str:
+    """``file:///x`` and ``file:/x`` are the same path; so is one with a slash at its end."""
+    return re.sub("^file:/+", "file:/", path).rstrip("/")
 
 
 def _check_not_input(df: DataFrame, path: str) -> None:
-    target = _norm(path) + "/"
+    """Refuse a target that holds, or is, a file that the plan reads, however its path is spelt."""
+    hadoop = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    target = _one_spelling(files.makeQualified(hadoop).toString())
     for f in df.inputFiles():
-        if _norm(f).startswith(target) or _norm(f) == target.rstrip("/"):
+        if f"{_one_spelling(unquote(f))}/".startswith(f"{target}/"):
             raise ValueError(f"refusing to overwrite {path}: the plan reads {f}")
 
 

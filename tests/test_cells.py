@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cellwright.sources.sinks import write_overwrite
 from cellwright.operators import cells as C
 from cellwright.plans import companies as P
 from cellwright.plans import loads as L
@@ -22,18 +23,18 @@ def test_newest_version_wins_and_ties_go_to_greater_bytes(spark):
 
 
 def test_typed_rows_encode_to_big_endian_cells(spark):
-    rows = [("110", " aabc  -- 学生 ——？", 1, 11111111111), ("120", "woshi 老师 & 学校", -1, 22222222222),
-            ("130", "刘备", 1, 333333333)]
+    rows = [("110", " k9  ~~ 河流 ……！", 1, 70000000001), ("120", "north 风 | 桥", -1, -5000000007),
+            ("130", "松果", 1, 42)]
     df = spark.createDataFrame(rows, "rowkey string, name string, id int, money long")
     cells = C.table_to_cells(df, "rowkey", "info", 7)
     got = {(r["row_key"], r["qualifier"]): bytes(r["value"]).hex().upper() for r in cells.collect()}
     assert len(got) == 9
     assert got[("110", "id")] == "00000001" and got[("120", "id")] == "FFFFFFFF"
-    assert got[("110", "money")] == "00000002964619C7" and got[("130", "name")] == "E58898E5A487"
+    assert got[("110", "money")] == "000000104C533C01" and got[("130", "name")] == "E69DBEE69E9C"
     back = C.cells_to_table(cells, ["id", "money"], decode="binary")
     dec = back.select("row_key", C.decode_int(F.col("id")).alias("id"), C.decode_long(F.col("money")).alias("m"))
     assert {r["row_key"]: (r["id"], r["m"]) for r in dec.collect()} == {
-        "110": (1, 11111111111), "120": (-1, 22222222222), "130": (1, 333333333)}
+        "110": (1, 70000000001), "120": (-1, -5000000007), "130": (1, 42)}
 
 
 def test_other_types_are_rejected_before_the_job(spark):
@@ -75,7 +76,7 @@ def test_decoding_does_not_depend_on_partitioning(spark, odd):
 
 def test_sorted_export_files_follow_byte_order(spark, odd, scratch):
     out = f"{scratch}/export"
-    L.sorted_company_cell_export(spark, odd, out_dir=out, num_partitions=5)
+    returned = L.sorted_company_cell_export(spark, odd, out_dir=out, num_partitions=5)
     import glob
 
     import pyarrow.parquet as pq
@@ -85,6 +86,7 @@ def test_sorted_export_files_follow_byte_order(spark, odd, scratch):
         t = pq.read_table(f, columns=["row_key", "family", "qualifier"]).to_pylist()
         keys += [(r["row_key"].encode(), r["family"].encode(), r["qualifier"].encode()) for r in t]
     assert keys == sorted(keys) and len(keys) == len(set(keys))
+    assert [tuple(x.encode() for x in r) for r in returned.select(*C.CELL_KEY).collect()] == keys
 
 
 def test_merge_is_idempotent_and_new_cells_win(spark, odd, scratch):
@@ -108,16 +110,33 @@ def test_contact_lines_later_line_wins(spark, scratch):
                    ("2", "name"): "b", ("3", "name"): "d", ("3", "age"): "5"}
 
 
-def test_load_creates_then_merges_into_a_new_folder(spark, scratch):
+def test_loads_into_one_store_add_up(spark, scratch):
     store = f"{scratch}/store"
-    first = spark.createDataFrame([("a", "info", "x", bytearray(b"1"), 1)], C.CELL_COLUMNS)
-    assert L.load_cells(spark, first, store) == store
-    second = spark.createDataFrame([("a", "info", "x", bytearray(b"2"), 2), ("b", "info", "x", bytearray(b"3"), 2)],
-                                   C.CELL_COLUMNS)
-    merged = L.load_cells(spark, second, store)
-    assert merged != store
-    got = {r["row_key"]: bytes(r["value"]) for r in spark.read.parquet(merged).collect()}
-    assert got == {"a": b"2", "b": b"3"} and spark.read.parquet(store).count() == 1
+    for ts, key in ((1, "a"), (3, "b"), (2, "c")):
+        rows = [("x", "info", "q", bytearray(key.encode()), ts), (key, "info", "q", bytearray(b"1"), ts)]
+        load = L.load_cells(spark, spark.createDataFrame(rows, C.CELL_COLUMNS), store)
+        assert load.count() == 2
+    got = {r["row_key"]: bytes(r["value"]) for r in L.read_store(spark, store).collect()}
+    assert got == {"x": b"b", "a": b"1", "b": b"1", "c": b"1"}
+
+
+def test_article_and_contact_loads_keep_earlier_cells(spark, odd, scratch):
+    first = L.contact_lines_to_cells(spark, odd, store=f"{scratch}/s")
+    other = L.bulk_load_article_cells(spark, odd, store=f"{scratch}/s")
+    L.contact_lines_to_cells(spark, odd, store=f"{scratch}/s")
+    keys = first.select(*C.CELL_KEY).union(other.select(*C.CELL_KEY)).distinct()
+    assert L.read_store(spark, f"{scratch}/s").select(*C.CELL_KEY).exceptAll(keys).count() == 0
+    assert L.read_store(spark, f"{scratch}/s").count() == keys.count()
+
+
+def test_no_spelling_of_an_input_is_overwritten(spark, scratch):
+    path = f"{scratch}/t/in put"
+    spark.range(5).write.parquet(path)
+    for target in (path, f"{path}/", f"file:{path}", f"file://{path}", f"{scratch}/t", f"file:{scratch}/t"):
+        with pytest.raises(ValueError, match="refusing"):
+            write_overwrite(spark.read.parquet(path).filter("id > 2"), target)
+    assert spark.read.parquet(path).count() == 5
+    write_overwrite(spark.read.parquet(path), f"{path}2")
 
 
 def test_quarantine_reasons(spark, odd):

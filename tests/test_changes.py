@@ -69,16 +69,16 @@ def test_hand_made_script(spark):
     # A made-up collection and change script: put, patch, upserts, puts with drifting types, delete.
     docs = spark.createDataFrame([], "_id string, _source string, _version long")
     script = [
-        (1, "put", "10", '{"catid": "22", "classify": 54, "author": "ssve", "id": "1", "title": "菜鸟成长记"}', None),
-        (2, "patch", "10", '{"id": "555"}', None),
-        (3, "upsert", "11", '{"id": "i love you"}',
-         '{"catid": "22", "classify": 54, "author": "zhang", "id": "10", "title": "菜鸟成长记"}'),
-        (4, "upsert", "11", '{"id": "i love you"}',
-         '{"catid": "22", "classify": 54, "author": "zhang", "id": "10", "title": "菜鸟成长记"}'),
-        (5, "put", "14", '{"catid": "55", "classify": "85", "author": "宇宙无敌", "id": "漫威", "title": "漫威"}', None),
-        (6, "put", "13", '{"catid": "85", "classify": "85", "author": "宇宙无敌", "id": "漫威", "title": "漫威"}', None),
+        (1, "put", "10", '{"catid": "31", "classify": 17, "author": "mira", "id": "1", "title": "山谷来信"}', None),
+        (2, "patch", "10", '{"id": "731"}', None),
+        (3, "upsert", "11", '{"id": "blue kite"}',
+         '{"catid": "31", "classify": 17, "author": "tomas", "id": "10", "title": "山谷来信"}'),
+        (4, "upsert", "11", '{"id": "blue kite"}',
+         '{"catid": "31", "classify": 17, "author": "tomas", "id": "10", "title": "山谷来信"}'),
+        (5, "put", "14", '{"catid": "55", "classify": "63", "author": "北岸", "id": "灯塔", "title": "灯塔"}', None),
+        (6, "put", "13", '{"catid": "63", "classify": "63", "author": "北岸", "id": "灯塔", "title": "灯塔"}', None),
         (7, "delete", "10", None, None),
-        (8, "patch", "10", '{"id": "555"}', None),
+        (8, "patch", "10", '{"id": "731"}', None),
     ]
     changes = spark.createDataFrame(script, "seq long, op string, _id string, doc string, upsert_doc string")
     status = {r["seq"]: r["status"] for r in CH.change_status(docs, CH.prepare_changes(changes), 2).collect()}
@@ -86,8 +86,8 @@ def test_hand_made_script(spark):
                       7: "deleted", 8: "document_missing"}
     final = _spark_final(spark, docs, changes, block_size=2)
     assert sorted(final) == ["11", "13", "14"]
-    assert final["11"]["id"] == "i love you" and final["11"]["author"] == "zhang"
-    assert final["14"]["classify"] == "85"
+    assert final["11"]["id"] == "blue kite" and final["11"]["author"] == "tomas"
+    assert final["14"]["classify"] == "63"
 
 
 def test_validation_reasons(spark):

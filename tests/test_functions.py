@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellwright.functions import dates, numbers, text
 from cellwright.functions import json as J
+from cellwright.sources.documents import doc_scan
 
 
 def _col(spark, values, dtype="string"):
@@ -16,7 +17,7 @@ def _col(spark, values, dtype="string"):
 
 
 def test_lenient_integer_cases(spark):
-    cases = {"12": 12, " 12 ": 12, "1.9": 1, "1.": 1, "+1": 1, "01": 1, "-1.9": -1, ".5": None, "1e3": None,
+    cases = {"12": 12, " 12 ": 12, "1.9": 1, "1.": None, "12\u0085": None, "12\n": 12, "+1": 1, "01": 1, "-1.9": -1, ".5": None, "1e3": None,
              "abc": None, "true": None, "": None, "3000000000": None, None: None, "１２": None}
     df = _col(spark, list(cases))
     got = {r["v"]: r["n"] for r in df.select("v", numbers.lenient_integer(F.col("v"), "int").alias("n")).collect()}
@@ -30,14 +31,14 @@ def test_epoch_or_zero_keeps_epochs(spark):
     assert [r[0] for r in df.select(numbers.epoch_or_zero(F.col("v"))).collect()] == [1262275200000, 1998, 0, 0]
 
 
-MIXED = ["-2707200000", "1262275200000", "-63187200000", "883584000000", "694195200000", "2020-02-24 21:21:21"]
+MIXED = ["-28800000", "1599926400000", "-86428800000", "951753600000", "1709136000000", "2017-07-08 09:10:11"]
 
 
 @pytest.mark.parametrize(
     "tz,expected",
     [
-        ("Asia/Shanghai", ["1969-12-01", "2010-01-01", "1968-01-01", "1998-01-01", "1992-01-01", "2020-02-24"]),
-        ("UTC", ["1969-11-30", "2009-12-31", "1967-12-31", "1997-12-31", "1991-12-31", "2020-02-24"]),
+        ("Asia/Shanghai", ["1970-01-01", "2020-09-13", "1967-04-07", "2000-02-29", "2024-02-29", "2017-07-08"]),
+        ("UTC", ["1969-12-31", "2020-09-12", "1967-04-06", "2000-02-28", "2024-02-28", "2017-07-08"]),
     ],
 )
 def test_normalize_date_string_in_two_zones(spark, tz, expected):
@@ -117,3 +118,30 @@ def test_field_map_keeps_last_repeat(spark):
     rows = df.select(J.field_map(F.col("v")).alias("m")).collect()
     assert rows[0]["m"] == {"a": "y", "b": '[1,"x"]', "c": "true", "d": None}
     assert rows[1]["m"] is None
+
+
+def test_no_result_depends_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = _col(spark, ["2020-03-08 02:30:00", "2020-01-01 12:00:60", "2020-01-01\n"])
+        rows = df.select(dates.normalize_timestamp_string(F.col("v")), dates.reformat_datetime(F.col("v"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in rows] == [("2020-03-08 02:30:00.0000", "2020-03-08 02:30:00"), (None, None),
+                                        ("2020-01-01 00:00:00.0000", "2020-01-01 00:00:00")]
+
+
+def test_only_whole_json_objects_and_true_integers(spark):
+    texts = ['{"a":1}', "{'a': 1}", '{"a":1} x', '{"a":1},{"a":2}', "[1]", "", None, '{"a":1,"a":2}']
+    got = [r[0] for r in _col(spark, texts).select(J.is_json_object(F.col("v"))).collect()]
+    assert got == [True, False, False, False, False, False, False, True]
+    values = ['{"a":54}', '{"a":54.0}', '{"a":"85"}', '{"a":"85\\n"}', '{"a":"+7"}']
+    member = J.parse_members(F.col("v"), ["a"])["a"]
+    got = _col(spark, values).select(J.as_integer(member), J.as_json_integer(member)).collect()
+    assert [tuple(r) for r in got] == [(54, 54), (None, None), (85, None), (None, None), (7, None)]
+
+
+def test_each_document_is_parsed_once(spark):
+    plan = doc_scan(_col(spark, ["{}"]).select(F.lit("1").alias("_id"), F.col("v").alias("_source")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("variant") <= 12 and plan.count("from_json(StructField(catid") == 1

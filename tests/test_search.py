@@ -14,17 +14,17 @@ from tests import brute
 
 # A made-up five-article corpus with Han and Latin text.
 CORPUS = [
-    ("1", {"author": "周星驰", "title": "影帝", "id": "1", "classify": 5}),
-    ("2", {"author": "周星驰", "title": "梁朝伟", "id": "2", "classify": 40}),
-    ("3", {"author": "周润发", "title": "爱", "id": "abc", "classify": 41}),
-    ("4", {"author": "sss", "title": "周星驰", "id": "aca", "classify": 100}),
-    ("5", {"author": "周星驰", "title": None, "id": "5", "classify": None}),
+    ("1", {"author": "林晓舟", "title": "晨雾", "id": "1", "classify": 5}),
+    ("2", {"author": "林晓舟", "title": "秋江水", "id": "2", "classify": 40}),
+    ("3", {"author": "林青石", "title": "雪", "id": "abc", "classify": 41}),
+    ("4", {"author": "qqq", "title": "林晓舟", "id": "aca", "classify": 100}),
+    ("5", {"author": "林晓舟", "title": None, "id": "5", "classify": None}),
 ]
 
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(k, json.dumps(v, ensure_ascii=False), 1) for k, v in CORPUS] + [("6", '{"title": "爱', 1)]
+    rows = [(k, json.dumps(v, ensure_ascii=False), 1) for k, v in CORPUS] + [("6", '{"title": "雪', 1)]
     raw = spark.createDataFrame(rows, "_id string, _source string, _version long")
     return searchable_articles(raw).cache()
 
@@ -38,14 +38,14 @@ def test_match_all_skips_unreadable(docs):
 
 
 def test_match_and_multi_match(spark, docs):
-    assert _ids(S.match(spark, docs, "title", "爱")) == ["3"]
-    assert _ids(S.multi_match(spark, docs, ["author", "title"], "周星驰影帝")) == ["1", "2", "3", "4", "5"]
+    assert _ids(S.match(spark, docs, "title", "雪")) == ["3"]
+    assert _ids(S.multi_match(spark, docs, ["author", "title"], "林晓舟晨雾")) == ["1", "2", "3", "4", "5"]
     assert _ids(S.match(spark, docs, "title", "")) == []
 
 
 def test_terms_are_not_analysed(docs):
-    assert _ids(S.terms_match(docs, "title", ["周星驰", "影帝"])) == []
-    assert _ids(S.terms_match(docs, "title", ["影", "Ai", "爱"])) == ["1", "3"]
+    assert _ids(S.terms_match(docs, "title", ["林晓舟", "晨雾"])) == []
+    assert _ids(S.terms_match(docs, "title", ["晨", "Xu", "雪"])) == ["1", "3"]
 
 
 def test_range_wildcard_prefix_fuzzy_ids(spark, docs):
@@ -55,17 +55,17 @@ def test_range_wildcard_prefix_fuzzy_ids(spark, docs):
 
     classify = J.as_integer(J.parse_members(F.col("_source"), ["classify"])["classify"])
     assert _ids(S.range_match(raw, classify, 1, 40)) == ["1", "2"]
-    assert _ids(S.wildcard_match(docs, "author", "周*")) == ["1", "2", "3", "5"]
+    assert _ids(S.wildcard_match(docs, "author", "林*")) == ["1", "2", "3", "5"]
     assert _ids(S.wildcard_match(docs, "author", "%")) == []
-    assert _ids(S.prefix_match(docs, "author", "周")) == ["1", "2", "3", "5"]
+    assert _ids(S.prefix_match(docs, "author", "林")) == ["1", "2", "3", "5"]
     assert _ids(S.fuzzy_match(docs, "id", "aac")) == ["3", "4"]
     keys = spark.createDataFrame([("1",), ("2",), ("4",), ("9",), (None,)], "_id string")
     assert _ids(S.ids_match(docs, keys)) == ["1", "2", "4"]
 
 
 def test_required_excluded_and_bool(spark, docs):
-    assert _ids(S.required_excluded(spark, docs, ["author", "title", "id"], "周星驰", "sss")) == ["1", "2", "3", "5"]
-    hits = S.bool_search(spark, docs, ("author", "周星驰"), ("title", "梁朝伟"), ("title", "影帝"), ("id", "1"))
+    assert _ids(S.required_excluded(spark, docs, ["author", "title", "id"], "林晓舟", "qqq")) == ["1", "2", "3", "5"]
+    hits = S.bool_search(spark, docs, ("author", "林晓舟"), ("title", "秋江水"), ("title", "晨雾"), ("id", "1"))
     ranked = S.top_hits(hits, 0, 10).orderBy("rank").collect()
     assert [r["_id"] for r in ranked][0] == "1" and sorted(r["_id"] for r in ranked) == ["1", "3", "5"]
 
