@@ -85,13 +85,13 @@ def test_reformat_datetime_partial_text(spark):
 
 
 def test_tokens_split_han_and_words(spark):
-    df = _col(spark, ["Hello 周星驰, it's 3.14!", None, ""])
+    df = _col(spark, ["Hello 林晓舟, it's 3.14!", None, ""])
     got = [r[0] for r in df.select(text.tokens(F.col("v"))).collect()]
-    assert got == [["hello", "周", "星", "驰", "it", "s", "3", "14"], None, []]
+    assert got == [["hello", "林", "晓", "舟", "it", "s", "3", "14"], None, []]
 
 
 def test_like_pattern_escapes_literals():
-    assert text.like_pattern("周*") == "周%"
+    assert text.like_pattern("林*") == "林%"
     assert text.like_pattern("a?%_\\") == "a_\\%\\_\\\\"
 
 
