@@ -23,6 +23,10 @@ from cellwright.llm.text import as_bytes, prefix_hashes, span_hashes
 from cellwright.session import new_output_path, table_path
 
 
+#: Places for each shuffle partition; a task sorts one place at a time.
+PLACES = 4
+
+
 def _least_over(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
     """Least of every ``width`` values in a row."""
     step = 1
@@ -35,7 +39,7 @@ def _least_over(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
 
 def window_runs(data: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one key: first window, last window, key, and how often its gram occurs (2 for more)."""
-    gram = max(1, passage // 3)
+    gram = max(1, passage // 5)
     empty = np.zeros(0, np.int64)
     if len(data) < passage:
         return empty, empty, empty, empty
@@ -131,21 +135,21 @@ def repeated_spans(df: DataFrame, text_col: str, passage: int = 200) -> DataFram
     wanted = keys.select("text_key", "key").join(often, "key").groupBy("text_key").agg(F.collect_set("key").alias("wanted"))
     distinct = texts.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
     snippets = _snippets(distinct.join(wanted, "text_key").select("text_key", "copies", "text", "wanted"), passage)
-    places = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    places = PLACES * max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     return _covered(snippets, passage, places).groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
 def remove_repeated(df: DataFrame, text_col: str, passage: int = 200, into: str = "repeats") -> DataFrame:
-    """All rows and columns, and a struct ``into`` of ``removed`` (spans of bytes) and ``kept`` (the other bytes).
+    """All rows and columns, and a struct ``into`` of ``removed`` (spans of bytes), ``kept`` (the other bytes) and ``text``.
 
     Every byte of a ``passage``-byte string that starts anywhere else too, in the same text
-    included, is removed.  Null texts are empty.  A column of that name is replaced.
+    included, is removed.  ``text`` is what is left of the text, where a character that loses
+    some of its bytes goes whole.  Null texts are empty.  A column of that name is replaced.
     """
     rows = df.drop(into)
     key = F.unhex(F.md5(rows[text_col].cast("binary")))
     found = repeated_spans(rows, text_col, passage).withColumnsRenamed({"text_key": "repeated_key", "spans": "repeated_spans"})
 
-    @F.pandas_udf("removed array<struct<begin: long, end: long>>, kept binary")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
         for text, own in zip(texts, spans, strict=True):
@@ -155,9 +159,12 @@ def remove_repeated(df: DataFrame, text_col: str, passage: int = 200, into: str
             keep = np.ones(len(data), bool)
             for begin, end in gone:
                 keep[begin:end] = False
-            out.append(([{"begin": int(b), "end": int(e)} for b, e in gone], data[keep].tobytes()))
-        return pd.DataFrame(out, columns=["removed", "kept"])
+            kept = data[keep].tobytes()
+            out.append(([{"begin": int(b), "end": int(e)} for b, e in gone], kept, kept.decode("utf-8", "ignore")))
+        return pd.DataFrame(out, columns=["removed", "kept", "text"])
 
+    # declared nondeterministic, or each use of a field would run it again
+    cut = F.pandas_udf(cut, "removed array<struct<begin: long, end: long>>, kept binary, text string").asNondeterministic()
     joined = rows.join(found, key == found["repeated_key"], "left")
     return joined.select(*(rows[c] for c in rows.columns), cut(rows[text_col], found["repeated_spans"]).alias(into))
 
@@ -174,15 +181,12 @@ def corpus_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """The documents with what is left of their texts, without those of which nothing is left.
 
-    A character that loses some of its bytes goes whole; ``n_chars`` is counted anew if present.
+    ``n_chars`` is counted anew if present.
     """
-    def decoded(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
-
     into = "repeats" + "_" * max(map(len, docs.columns))  # no column of the documents has this name
     changed = F.size(f"{into}.removed") > 0
     left = remove_repeated(docs, "text", into=into).withColumn(
-        "text", F.when(changed, F.pandas_udf(decoded, "string")(f"{into}.kept")).otherwise(F.col("text")))
+        "text", F.when(changed, F.col(f"{into}.text")).otherwise(F.col("text")))
     left = left.filter(~changed | (F.col("text") != ""))
     if "n_chars" in docs.columns:
         n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
