@@ -47,10 +47,14 @@ def _surplus(classes: np.ndarray) -> np.ndarray:
     return surplus
 
 
+def _end_of_first_part(percent: int) -> np.uint64:
+    """Shingles with hashes below this come first; prefixes seldom need others."""
+    return np.uint64(int(min(1.0, 0.1 + 1.25 * (100 - percent) / 100) * (2**64 - 1)))
+
+
 def _head(shingles: np.ndarray, percent: int) -> int:
     """How many of the set's lowest hashes are enough for its prefix, however frequent they are."""
-    share = min(1.0, 2.5 * (100 - percent) / 100)
-    head = int(np.searchsorted(shingles, np.uint64(int(share * (2**64 - 1)))))
+    head = int(np.searchsorted(shingles, _end_of_first_part(percent)))
     enough = all(_surplus(shingles[:head] % np.uint64(c)).sum() > spare(len(shingles), percent)
                  for c in class_counts(len(shingles), percent))
     return head if enough else len(shingles)
@@ -107,8 +111,7 @@ def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _index_keys(sets: DataFrame, percent: int) -> DataFrame:
     """Rows (rep, index key) of all distinct sets that can have a partner."""
-    low = np.uint64(int(min(1.0, 2.5 * (100 - percent) / 100) * (2**64 - 1)))
-    bound = int(low.view(np.int64) ^ np.int64(-2**63))
+    bound = int(_end_of_first_part(percent)) - 2**63
     flipped = F.col("token").bitwiseXOR(F.lit(-2**63))  # signed order of these is unsigned order of tokens
     rows = sets.select("rep", "n", F.explode("tokens").alias("token"))
     shared = rows.groupBy("token").agg(F.count("*").alias("sets")).filter("sets > 1")
@@ -194,8 +197,10 @@ def similar_groups(df: DataFrame, id_col: str, text_col: str, words: int = 5, pe
     sketch = spark.read.parquet(f"{folder}/sketch")
     filled = sketch.filter("n > 0 and doc_id is not null")
     equal = filled.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
-    # the rows of one set's first document stand for all its copies
-    firsts = filled.join(equal.select("rep").distinct(), filled["doc_id"] == F.col("rep"), "left_semi")
+    # one set's first document stands for all its copies; their list is written so that its size is known
+    narrow = filled.select("doc_id", "set_key").join(equal, "set_key").filter("doc_id <> rep").select("doc_id", "set_key")
+    narrow.write.parquet(f"{folder}/copies")
+    firsts = filled.join(spark.read.parquet(f"{folder}/copies"), ["doc_id", "set_key"], "left_anti")
     _index_keys(firsts.withColumnRenamed("doc_id", "rep"), percent).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
     heads = index.groupBy("key").agg(F.min("rep").alias("v"), F.count("*").alias("reps")).filter("reps > 1")
