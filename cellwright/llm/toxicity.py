@@ -116,7 +116,7 @@ def _association(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def _without_copies(texts: list[str | None], toxic: np.ndarray) -> tuple[list[str | None], np.ndarray]:
-    """One text of each group of copies, near ones included: those that share an extreme word-run hash."""
+    """The first text of each group of copies, near ones included: those that share an extreme word-run hash."""
     seen: set[int] = set()
     kept = []
     for i, text in enumerate(texts):
@@ -181,7 +181,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str | None
     chosen = [known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("label_id"), "label_id").limit(n)
               for kind, n in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
     picked = chosen[0].union(chosen[1])
-    rows = docs.select("doc_id", "text").join(picked, F.col("doc_id") == F.col("label_id")).orderBy("doc_id", "text").select("text", "toxic").collect()
+    rows = docs.select("doc_id", "text").join(picked, F.col("doc_id") == F.col("label_id")).orderBy(F.desc("toxic"), "doc_id", "text").select("text", "toxic").collect()
     return [row.text for row in rows], [int(row.toxic) for row in rows]
 
 
