@@ -17,11 +17,12 @@ def lenient_integer(text: Column, dtype: str = "int") -> Column:
     """Integer part of numeric text, toward zero; NULL on overflow or other text.
 
     ``' 12 '`` gives 12, ``'1.9'`` 1, ``'-1.9'`` -1, ``'+1'`` 1; ``'.5'``, ``'1e3'``,
-    ``'abc'``, full-width digits and ``''`` give NULL.
+    ``'abc'``, full-width digits and ``''`` give NULL, and so does text with a U+0000,
+    which is a binary number read as text.
     """
     trimmed = strip_controls(text)
     return F.when(
-        trimmed.rlike(LENIENT_INTEGER),
+        trimmed.rlike(LENIENT_INTEGER) & ~F.contains(text, F.lit("\0")),
         F.regexp_extract(trimmed, LENIENT_INTEGER, 1).try_cast(dtype),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 
 # Characters up to U+0020 (controls and space) are trimmed from both ends.
-EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROLS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def tokens(text: Column) -> Column:

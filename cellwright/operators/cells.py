@@ -10,13 +10,13 @@ versions is reduced on the map side instead of landing whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwright.functions.text import utf8_text
+from cellwright.functions.text import is_utf8, utf8_text
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "ts"]
 # Up to this many qualifiers are decoded by one conditional aggregate (one shuffle);
@@ -43,14 +43,16 @@ def cells_to_table(
     cells: DataFrame,
     qualifiers: Sequence[str],
     family: str = "info",
-    decode: str = "text",
+    decode: str | Mapping[str, str] = "text",
     key: str = "row_key",
     only_with_cells: bool = False,
 ) -> DataFrame:
     """One row per row key with a column per qualifier holding its current value.
 
     ``decode='text'`` turns bytes into UTF-8 text (invalid sequences become U+FFFD);
-    ``decode='binary'`` keeps the bytes.  Absent cells are NULL.  Every row key of the
+    ``'binary'`` keeps the bytes, and ``'int'`` and ``'long'`` read big-endian numbers of
+    4 and 8 bytes.  A mapping decodes each qualifier its own way, as text where it names
+    none.  Absent cells are NULL.  Every row key of the
     input appears, even one with none of the qualifiers, unless ``only_with_cells``
     is set, in which case cells of other qualifiers are filtered out at the scan.
 
@@ -61,16 +63,16 @@ def cells_to_table(
     wanted = (F.col("family") == family) & F.col("qualifier").isin(list(qualifiers))
     if only_with_cells:
         cells = cells.filter(wanted)
-    conv = utf8_text if decode == "text" else (lambda c: c)
+    kinds = {q: decode if isinstance(decode, str) else decode.get(q, "text") for q in qualifiers}
     if len(qualifiers) <= NARROW_DECODE:
         # Few columns: one aggregation keyed on the row key, a conditional newest version per column.
         aggs = [_newest((F.col("family") == family) & (F.col("qualifier") == q)).alias(q) for q in qualifiers]
         table = cells.groupBy(F.col("row_key").alias(key)).agg(*aggs)
-        return table.select(key, *[conv(F.col(f"`{q}`.value")).alias(q) for q in qualifiers])
+        return table.select(key, *[DECODERS[kinds[q]](F.col(f"`{q}`.value")).alias(q) for q in qualifiers])
     current = latest_cells(cells)
     entries = F.collect_list(F.when(wanted, F.struct(F.col("qualifier"), F.col("value"))))
     table = current.groupBy(F.col("row_key").alias(key)).agg(F.map_from_entries(entries).alias("_cells"))
-    return table.select(key, *[conv(F.col("_cells")[q]).alias(q) for q in qualifiers])
+    return table.select(key, *[DECODERS[kinds[q]](F.col("_cells")[q]).alias(q) for q in qualifiers])
 
 
 _ENCODABLE = (T.StringType, T.IntegerType, T.LongType)
@@ -98,6 +100,9 @@ def decode_int(value: Column) -> Column:
     return F.shiftright(F.shiftleft(unsigned, 32), 32).cast("int")
 
 
+DECODERS = {"text": utf8_text, "binary": lambda value: value, "int": decode_int, "long": decode_long}
+
+
 def check_cell_schema(df: DataFrame, key: str) -> list[str]:
     """Validate a table before loading it as cells; returns the value columns by name.
 
@@ -160,20 +165,14 @@ def sort_cells_for_export(cells: DataFrame, num_partitions: int | None = None) -
     return ranged.sortWithinPartitions(*key)
 
 
-def quarantine_reasons(cells: DataFrame, known_qualifiers: Sequence[str], family: str = "info") -> DataFrame:
-    """Every failed check of each distinct cell, one row per failure with ``reason``."""
-    from cellwright.functions.text import is_utf8
-
+def checked_cells(cells: DataFrame, known_qualifiers: Sequence[str], family: str = "info") -> DataFrame:
+    """Every distinct cell with ``reasons``, the list of checks that it failed."""
     reasons = F.array(
         F.when(F.col("family") != family, F.lit("other_family")),
         F.when((F.col("family") == family) & ~F.col("qualifier").isin(list(known_qualifiers)), F.lit("unknown_qualifier")),
         F.when(~is_utf8(F.col("value")), F.lit("not_utf8")),
     )
-    return (
-        cells.select(*CELL_COLUMNS)
-        .distinct()
-        .select(*CELL_COLUMNS, F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
-    )
+    return cells.select(*CELL_COLUMNS).distinct().withColumn("reasons", F.array_compact(reasons))
 
 
 def packed_cells(df: DataFrame, key: Column, parts: Sequence[Column], family: str, qualifier: str, ts: int, sep: str = ":") -> DataFrame:

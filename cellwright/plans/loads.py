@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellwright.functions import json as J
 from cellwright.operators import cells as C
-from cellwright.plans.companies import COMPANY_QUALIFIERS, DEFAULT_LOAD_TS, decode_company_table
+from cellwright.plans.companies import COMPANY_QUALIFIERS, DEFAULT_LOAD_TS, company_numbers_with_default, decode_company_table
 from cellwright.session import new_output_path
 from cellwright.sources.lines import delimited_ingest, field, split_fields
 from cellwright.sources.sinks import write_overwrite
@@ -75,6 +75,30 @@ def recode_company_cells(spark: SparkSession, tables_dir: str, load_ts: int = DE
     return load_cells(spark, cells, store or new_output_path(spark, "company_text_cells"))
 
 
+#: How the cells of the combined company store are read back.
+COMPANY_STORE_TYPES = {"obj_name": "text", "tel": "text", "source": "text", "is_delete": "int", "sort_long": "long",
+                       "status": "long", "total_employees": "int"}
+
+
+def _current_info_cells(spark: SparkSession, tables_dir: str, table: str, qualifiers: list[str], ts: int) -> DataFrame:
+    cells = read_table(spark, tables_dir, table).filter((F.col("family") == "info") & F.col("qualifier").isin(qualifiers))
+    return C.latest_cells(cells).withColumn("ts", F.lit(ts).cast("long"))
+
+
+def build_company_store(spark: SparkSession, tables_dir: str, load_ts: int = DEFAULT_LOAD_TS,
+                        store: str | None = None) -> DataFrame:
+    """Load company text, then phones, then cleaned numbers into one store and read it as a typed table.
+
+    A company keeps its own phone where the phone store has none.  The returned table reads
+    the store's files, so its ``inputFiles()`` tell where a store without a given path is.
+    """
+    store = store or new_output_path(spark, "company_store")
+    load_cells(spark, _current_info_cells(spark, tables_dir, "company_cells", ["obj_name", "tel", "sort_long", "status"], load_ts), store)
+    load_cells(spark, _current_info_cells(spark, tables_dir, "phone_cells", ["tel", "source"], load_ts + 1), store)
+    load_cells(spark, C.table_to_cells(company_numbers_with_default(spark, tables_dir), "row_key", "info", load_ts + 2), store)
+    return C.cells_to_table(read_store(spark, store), list(COMPANY_STORE_TYPES), decode=COMPANY_STORE_TYPES)
+
+
 def lines_to_cells(lines: DataFrame, delimiter: str, qualifiers: list[str], ts: int) -> DataFrame:
     """``key,<q1>,<q2>...`` lines to one text cell per present field; the later line wins."""
     ordered = with_row_order(lines)
@@ -146,13 +170,11 @@ def quarantine_bad_company_cells(spark: SparkSession, tables_dir: str, out_dir:
     Failing cells go to ``quarantine/`` and the distinct passing cells to ``clean/``.
     """
     cells = read_table(spark, tables_dir, "company_cells")
-    failures = C.quarantine_reasons(cells, COMPANY_QUALIFIERS)
+    checked = C.checked_cells(cells, COMPANY_QUALIFIERS)
     out = out_dir or new_output_path(spark, "company_cell_checks")
-    write_overwrite(failures, f"{out}/quarantine")
-    bad = spark.read.parquet(f"{out}/quarantine")
-    clean = cells.select(*C.CELL_COLUMNS).distinct().join(bad.select(*C.CELL_COLUMNS).distinct(), C.CELL_COLUMNS, "left_anti")
-    write_overwrite(clean, f"{out}/clean")
-    return bad
+    write_overwrite(checked.select(*C.CELL_COLUMNS, F.explode("reasons").alias("reason")), f"{out}/quarantine")
+    write_overwrite(checked.filter(F.size("reasons") == 0).drop("reasons"), f"{out}/clean")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 # Reference SQL (DuckDB dialect) for the positional parse, compared with it in the tests.

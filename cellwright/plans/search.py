@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwright.functions import json as J
@@ -89,6 +89,32 @@ def article_search_page(spark: SparkSession, tables_dir: str, q: str = "zovenven
     return page.select("rank", "_id", "_score", F.col("title_string").alias("title")).orderBy("rank")
 
 
+def search_hit_documents(spark: SparkSession, tables_dir: str, q: str = "zovenven", includes: Sequence[str] = (),
+                         excludes: Sequence[str] = (), offset: int = 0, size: int = 100) -> DataFrame:
+    """One page of title-match hits as documents with only the fields asked for.
+
+    No ``includes`` means all fields; a name in ``excludes`` is left out in any case.
+    """
+    page = article_search_page(spark, tables_dir, q, offset, size).select("rank", "_id", "_score")
+    hits = page.join(read_table(spark, tables_dir, "article_docs").select("_id", "_source"), "_id")
+
+    def asked_for(name: Column, _: Column) -> Column:
+        wanted = name.isin(list(includes)) if includes else F.lit(True)
+        return wanted & ~name.isin(list(excludes))
+
+    fields = F.map_filter(J.field_map(F.col("_source")), asked_for)
+    return hits.select("rank", "_id", "_score", fields.alias("fields")).orderBy("rank")
+
+
+def search_whole_values(spark: SparkSession, tables_dir: str, field: str = "title",
+                        terms: Sequence[str] = ("Potarri shapopa", "净蜉譩癛郿侪标")) -> DataFrame:
+    """Articles where the whole value of ``field``, or one of its tags, is one of the terms."""
+    docs = read_table(spark, tables_dir, "article_docs").filter(J.is_json_object(F.col("_source")))
+    value = J.parse_members(F.col("_source"), [field])[field]
+    values = J.as_string_list(value) if field == "tags" else F.array(J.as_text(value))
+    return S.match_all(docs.filter(F.exists(values, lambda v: v.isin(list(terms)))))
+
+
 def company_name_search(spark: SparkSession, tables_dir: str, q: str = "grile 有限公司", size: int = 100) -> DataFrame:
     """Top companies by BM25 of ``q`` over their name fields (best field counts)."""
     fields = ["obj_name", "the_enterprise_referred_to_as", "brand_name"]

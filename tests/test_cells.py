@@ -139,7 +139,11 @@ def test_no_spelling_of_an_input_is_overwritten(spark, scratch):
     write_overwrite(spark.read.parquet(path), f"{path}2")
 
 
-def test_quarantine_reasons(spark, odd):
-    bad = L.C.quarantine_reasons(spark.read.parquet(f"{odd}/company_cells.parquet"), P.COMPANY_QUALIFIERS)
-    reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
-    assert reasons == {"other_family", "unknown_qualifier", "not_utf8"}
+def test_quarantine_reasons(spark):
+    # Made-up cells, one for each way to fail, one that fails twice and one that passes.
+    cells = [("a", "meta", "name", b"x", 1), ("b", "info", "none", b"x", 1), ("c", "info", "name", b"\xff", 1),
+             ("d", "meta", "name", b"\xff", 1), ("e", "info", "name", b"x", 1), ("e", "info", "name", b"x", 1)]
+    checked = C.checked_cells(spark.createDataFrame([(*c[:3], bytearray(c[3]), c[4]) for c in cells], ", ".join(
+        ["row_key string", "family string", "qualifier string", "value binary", "ts long"])), ["name"])
+    assert {r["row_key"]: r["reasons"] for r in checked.collect()} == {
+        "a": ["other_family"], "b": ["unknown_qualifier"], "c": ["not_utf8"], "d": ["other_family", "not_utf8"], "e": []}
