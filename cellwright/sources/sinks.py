@@ -24,10 +24,10 @@ def _check_not_input(df: DataFrame, path: str) -> None:
             raise ValueError(f"refusing to overwrite {path}: the plan reads {f}")
 
 
-def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
+def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None, **options: str) -> None:
     """Replace the collection at ``path``; refuses a path that the plan itself reads."""
     _check_not_input(df, path)
-    df.write.format(fmt).options(**options).mode("overwrite").save(path)
+    df.write.format(fmt).options(**options).mode("overwrite").save(path, partitionBy=partition_by)
 
 
 def write_append(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:

@@ -3,36 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cellwright.operators.cells import CELL_COLUMNS, CELL_KEY
+from cellwright.operators.cells import latest_cells, merge_cells
 from cellwright.session import new_output_path, shared_dir
-from cellwright.sources.sinks import write_overwrite
-from cellwright.streaming import versions as V
+from cellwright.streaming import buckets as B
 
 CELL_SCHEMA = "row_key string, family string, qualifier string, value binary, ts bigint"
 
 
-def latest_cells_stream(cells: DataFrame) -> DataFrame:
-    """Streaming aggregate of the newest version per cell (state lives in the checkpoint)."""
-    newest = F.max(F.struct(F.col("ts"), F.col("value")))
-    return cells.groupBy(*CELL_KEY).agg(newest.alias("_v")).select(
-        *CELL_KEY, F.col("_v.value").alias("value"), F.col("_v.ts").alias("ts"))
-
-
 def upsert_cells(spark: SparkSession, root: str):
-    """A foreachBatch function that upserts updated cells into a versioned table."""
+    """A foreachBatch function that merges a batch into the buckets that it touches."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = V.last_committed(spark, root, before=batch_id)
-        updated = batch.select(*CELL_COLUMNS)
-        if prev is None:
-            current = updated
-        else:
-            old = spark.read.parquet(V.version_path(root, prev))
-            current = old.join(updated.select(*CELL_KEY), CELL_KEY, "left_anti").unionByName(updated)
-        write_overwrite(current, V.version_path(root, batch_id))
-        V.commit(spark, root, batch_id)
+        incoming = latest_cells(batch).persist()
+        touched = B.touched_buckets(incoming, "row_key")
+        current = merge_cells(B.read_buckets(spark, root, CELL_SCHEMA, touched, before=batch_id), incoming)
+        B.write_buckets(current, root, batch_id, "row_key", touched)
+        incoming.unpersist()
 
     return apply
 
@@ -56,12 +43,10 @@ def stream_company_cells_latest(spark: SparkSession, tables_dir: str, out_dir: s
         source = f"{tables_dir.rstrip('/')}/company_cells.parque[t]"
     stream = reader.parquet(source)
     query = (
-        latest_cells_stream(stream).writeStream.outputMode("update")
-        .option("checkpointLocation", ckpt)
+        stream.writeStream.option("checkpointLocation", ckpt)
         .foreachBatch(upsert_cells(spark, out))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    current = V.read_current(spark, out)
-    return current if current is not None else spark.createDataFrame([], CELL_SCHEMA)
+    return B.read_buckets(spark, out, CELL_SCHEMA)
