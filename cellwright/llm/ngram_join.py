@@ -222,7 +222,19 @@ def corpus_similar_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without those that have a similar one with a lower id."""
-    groups = similar_groups(docs, "doc_id", "text")
-    extra = groups.filter("component_id < doc_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+    """One document of each group of equal or similar texts: that with the lowest id, if any has one.
+
+    Ids may be missing or repeated.  Documents without a text all stay.
+    """
+    spark, folder = docs.sparkSession, new_output_path(docs.sparkSession, "distinct-documents")
+    whole = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
+    by_id = F.struct(docs["doc_id"].isNull(), docs["doc_id"])
+    texts = docs.filter(docs["text"].isNotNull()).groupBy(F.md5(docs["text"].cast("binary"))).agg(F.min_by(whole, by_id).alias("doc"))
+    rows = texts.select("doc").union(docs.filter(docs["text"].isNull()).select(whole))
+    # written, so that every later reading finds the same numbers
+    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    groups = similar_groups(rows.select("row", "doc.text"), "row", "text").select(F.col("doc_id").alias("row"), "component_id")
+    lowest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(lowest.alias("lowest")).select("lowest.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -60,7 +60,7 @@ def test_odd_rows(spark):
     df = spark.createDataFrame([(5, text), (5, text), (None, text), (9, text + " more"), (7, None), (8, None)], "doc_id long, text string")
     got = sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in similar_groups(df, "doc_id", "text").collect())
     assert got == [("5", 26, 5), ("5", 26, 5), ("7", 0, 7), ("8", 0, 8), ("9", 27, 5), ("None", 26, None)]
-    assert sorted(str(r.doc_id) for r in keep_one_of_each_group(df).collect()) == ["5", "5", "7", "8", "None"]
+    assert sorted(str(r.doc_id) for r in keep_one_of_each_group(df).collect()) == ["5", "7", "8"]
     assert similar_groups(df.limit(0), "doc_id", "text").count() == 0
 
 
