@@ -4,6 +4,8 @@ Suffix sorting needs equal passages in one place.  Every passage-long window of
 where the least hash among its short grams says, which is the same for equal windows; windows
 in a row mostly share it and travel as one snippet.  Grams that occur once in the corpus rule
 their windows out before any text moves.  Each place then sorts the suffixes of its snippets.
+Where one gram draws more text than a place should hold, its windows are dealt out one by one,
+by hashes of their whole text, and counted instead.
 """
 
 from __future__ import annotations
@@ -23,8 +25,10 @@ from cellwright.llm.text import as_bytes, prefix_hashes, span_hashes
 from cellwright.session import new_output_path, table_path
 
 
-#: Places for each shuffle partition; a task sorts one place at a time.
+#: Places for each shuffle partition, at least; a task sorts one place at a time.
 PLACES = 4
+#: Bytes of text that a place gets on average at most, and that one key may send there.
+PLACE_BYTES, KEY_BYTES = 1 << 22, 1 << 20
 
 
 def _least_over(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
@@ -60,12 +64,12 @@ def window_runs(data: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray,
 def _keys(texts: DataFrame, passage: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            found = [window_runs(as_bytes(text.as_py()), passage)[2:] for text in batch.column(1)]
-            owner = np.repeat(np.arange(len(found)), [len(keys) for keys, _ in found])
-            keys, times = (np.concatenate([np.zeros(0, np.int64), *column]) for column in zip(*found, strict=True)) if found else ([], [])
-            yield {"text_key": batch.column(0).take(pa.array(owner)), "key": keys, "times": times}
+            found = [window_runs(as_bytes(text.as_py()), passage) for text in batch.column(1)]
+            owner = np.repeat(np.arange(len(found)), [len(runs[0]) for runs in found])
+            first, last, keys, times = (np.concatenate([np.zeros(0, np.int64), *column]) for column in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 4
+            yield {"text_key": batch.column(0).take(pa.array(owner)), "key": keys, "times": times, "size": last - first + passage}
 
-    return map_batches(texts, run, "text_key binary, key long, times long")
+    return map_batches(texts, run, "text_key binary, key long, times long, size long")
 
 
 def _snippets(texts: DataFrame, passage: int) -> DataFrame:
@@ -84,6 +88,32 @@ def _snippets(texts: DataFrame, passage: int) -> DataFrame:
     return map_batches(texts, run, "text_key binary, copies long, key long, begin long, snippet binary")
 
 
+def _windows(texts: DataFrame, passage: int) -> DataFrame:
+    """Every window whose key is wanted, with hashes of its two halves; rows (text_key, copies, begin, head, tail)."""
+    half = passage // 2
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                data = as_bytes(batch.column(2)[i].as_py())
+                first, last, keys, _ = window_runs(data, passage)
+                wanted = np.isin(keys, batch.column(3)[i].values.to_numpy())
+                begins = np.flatnonzero(np.repeat(wanted, last - first + 1))
+                running = prefix_hashes(data)
+                yield {"text_key": batch.column(0).take(pa.array(np.full(len(begins), i))), "copies": np.full(len(begins), batch.column(1)[i].as_py()),
+                       "begin": begins, "head": span_hashes(running, begins, begins + half).view(np.int64),
+                       "tail": span_hashes(running, begins + half, begins + passage).view(np.int64)}
+
+    return map_batches(texts, run, "text_key binary, copies long, begin long, head long, tail long")
+
+
+def _counted(windows: DataFrame, passage: int) -> DataFrame:
+    """Spans of the windows that occur more than once (text_key, begin, end); equal ones are counted before they meet."""
+    halves = F.struct("head", "tail").alias("halves")  # joined as one value, so that Spark deals both sides anew and can split frequent ones
+    again = windows.groupBy("head", "tail").agg(F.sum("copies").alias("times")).filter("times > 1").select(halves)
+    return windows.select("text_key", "begin", halves).join(again, "halves").select("text_key", "begin", (F.col("begin") + passage).alias("end"))
+
+
 def _covered(snippets: DataFrame, passage: int, places: int) -> DataFrame:
     """Spans of bytes covered by repeated passages (text_key, begin, end), found by sorting each place's suffixes."""
     schema = pa.schema([("text_key", pa.binary()), ("begin", pa.int64()), ("end", pa.int64())])
@@ -131,12 +161,22 @@ def repeated_spans(df: DataFrame, text_col: str, passage: int = 200) -> DataFram
         F.octet_length("text") >= passage)
     _keys(texts, passage).write.parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys")
-    often = keys.groupBy("key").agg(F.sum("times").alias("times")).filter("times > 1").select("key")
-    wanted = keys.select("text_key", "key").join(often, "key").groupBy("text_key").agg(F.collect_set("key").alias("wanted"))
+    often = keys.groupBy("key").agg(F.sum("times").alias("times"), F.sum("size").alias("size")).filter("times > 1")
+    often.select("key", "size", (F.col("size") > KEY_BYTES).alias("large")).write.parquet(f"{folder}/often")
+    often = spark.read.parquet(f"{folder}/often")
+    sizes = {r.large: r.size for r in often.groupBy("large").agg(F.sum("size").alias("size")).collect()}
     distinct = texts.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
-    snippets = _snippets(distinct.join(wanted, "text_key").select("text_key", "copies", "text", "wanted"), passage)
-    places = PLACES * max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    return _covered(snippets, passage, places).groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+
+    def with_keys(large: bool) -> DataFrame:
+        chosen = often.filter(F.col("large") == large).select("key")
+        wanted = keys.select("text_key", "key").join(chosen, "key").groupBy("text_key").agg(F.collect_set("key").alias("wanted"))
+        return distinct.join(wanted, "text_key").select("text_key", "copies", "text", "wanted")
+
+    places = max(PLACES * int(spark.conf.get("spark.sql.shuffle.partitions")), sizes.get(False, 0) // PLACE_BYTES, 1)
+    spans = _covered(_snippets(with_keys(False), passage), passage, places)
+    if True in sizes:
+        spans = spans.union(_counted(_windows(with_keys(True), passage), passage))
+    return spans.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
 def remove_repeated(df: DataFrame, text_col: str, passage: int = 200, into: str = "repeats") -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from cellwright.llm import suffix_dedup
 from cellwright.llm.suffix_dedup import drop_repeated_passages, remove_repeated
 
 
@@ -55,3 +56,25 @@ def test_documents_keep_their_columns(spark):
     assert left.schema == df.schema
     assert sorted((r.doc_id, r.text or "", r.n_chars or 0) for r in left.collect()) == [(1, own, 400), (2, "é", 1), (4, "", 0), (4, "", 0)]
     assert left.filter(F.col("text").isNull()).count() == 1
+
+
+def test_a_passage_in_most_texts_is_not_sorted_in_one_place(spark, monkeypatch):
+    rng = random.Random(5)
+    common = "".join(rng.choice("abcdefgh") for _ in range(30))
+    texts = ["".join(rng.choice("ijklmnop") for _ in range(40)) + common + "".join(rng.choice("ijklmnop") for _ in range(40)) for _ in range(300)]
+    texts += texts[:3] + ["é" + common]
+    largest, covered = [], suffix_dedup._covered
+
+    def measured(snippets, passage, places):
+        size = F.sum(F.octet_length("snippet")).alias("size")
+        largest.append(snippets.groupBy(F.pmod("key", F.lit(places))).agg(size).agg(F.max("size")).first()[0] or 0)
+        return covered(snippets, passage, places)
+
+    monkeypatch.setattr(suffix_dedup, "_covered", measured)
+    monkeypatch.setattr(suffix_dedup, "KEY_BYTES", 1000, raising=False)
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, text string").repartition(3)
+    for width in (20, 45):
+        got = {r.n: (sum(s.end - s.begin for s in r.repeats.removed), len(r.repeats.removed), bytes(r.repeats.kept))
+               for r in remove_repeated(df, "text", width).collect()}
+        assert [got[i] for i in range(len(texts))] == counted(texts, width)
+    assert largest[-1] < 1000  # at 45, only windows around the common passage draw much text
