@@ -16,12 +16,14 @@ from cellwright.session import new_output_path, table_path
 Rule = tuple[str, str]
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Scores are whole numbers of this fraction of all trust, so that sums do not depend on their order.
+#: All trust, and all distrust, that there is.
 UNIT = 10**12
-#: Share of a host's score that its links pass on, and how often they do.
-PASSED_ON, STEPS = 0.85, 8
-#: Steps after which the scores are written to the shared folder.
+#: Share of a host's score that its links pass on.
+PASSED_ON = 0.85
+#: Steps after which the scores are written to the shared folder and compared with those before.
 WRITE_EVERY = 4
+#: Scores are settled when none changes by more than this part of itself between two comparisons.
+TOLERANCE = 1e-9
 
 
 def url_host(url: Column) -> Column:
@@ -46,17 +48,19 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 def host_links(pages: DataFrame, html_col: str) -> DataFrame:
     """Links between different hosts, ``source``, ``target`` and their number, from pages with a ``host``."""
-    target = F.explode(F.regexp_extract_all(F.col(html_col), F.lit(r"(?i)\shref\s*=\s*[\"']?(\w+://[^\"'\s>]+)"), F.lit(1)))
+    target = F.explode(F.regexp_extract_all(F.col(html_col), F.lit(r"(?i)\shref\s*=\s*[\"']?((?:\w+:)?//[^\"'\s>]+)"), F.lit(1)))
+    whole = F.when(F.col("url").startswith("//"), F.concat(F.lit("http:"), "url")).otherwise(F.col("url"))
     return pages.filter("host <> ''").select(F.col("host").alias("source"), target.alias("url")).select(
-        "source", url_host(F.col("url")).alias("target")).filter("target <> '' and source <> target").groupBy(
+        "source", url_host(whole).alias("target")).filter("target <> '' and source <> target").groupBy(
         "source", "target").agg(F.count("*").alias("links"))
 
 
-def spread_scores(links: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFrame:
+def spread_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank of ``kind`` trust along links and of distrust against them.
 
     ``seeds`` has ``host``, ``kind`` and ``pages``, whose share is the host's part of all
-    that is given out anew each step.  Returns ``host``, ``kind`` and ``score``.
+    that is given out anew each step.  Steps are repeated until all hosts in reach have a
+    settled score.  Returns ``host``, ``kind`` and ``score``.
     """
     spark, folder = links.sparkSession, new_output_path(links.sparkSession, "host-scores")
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links").union(
@@ -65,17 +69,22 @@ def spread_scores(links: DataFrame, seeds: DataFrame, steps: int = STEPS) -> Dat
     ways.join(totals, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("all_links")).alias("share")).write.parquet(f"{folder}/ways")
     ways = spark.read.parquet(f"{folder}/ways")
     given = seeds.join(seeds.groupBy("kind").agg(F.sum("pages").alias("all_pages")), "kind").select(
-        "host", "kind", F.floor(F.col("pages") / F.col("all_pages") * UNIT).alias("score"))
+        "host", "kind", (F.col("pages") / F.col("all_pages") * UNIT).alias("score"))
     given.write.parquet(f"{folder}/seeds")
     given = scores = spark.read.parquet(f"{folder}/seeds")
-    anew = given.select("host", "kind", F.floor(F.col("score") * (1 - PASSED_ON)).alias("score"))
-    for step in range(1, steps + 1):
-        passed = ways.join(scores, ["kind", "host"]).select(
-            F.col("to").alias("host"), "kind", F.floor(F.col("score") * F.col("share") * PASSED_ON).alias("score"))
-        scores = passed.union(anew).groupBy("host", "kind").agg(F.sum("score").alias("score"))
-        if step % WRITE_EVERY == 0 and step < steps:
-            scores.write.parquet(f"{folder}/{step}")
-            scores = spark.read.parquet(f"{folder}/{step}")
+    anew = given.select("host", "kind", (F.col("score") * (1 - PASSED_ON)).alias("score"))
+    turn, moving = 0, True
+    while moving:
+        before = scores
+        for _ in range(WRITE_EVERY):
+            passed = ways.join(scores, ["kind", "host"]).select(
+                F.col("to").alias("host"), "kind", (F.col("score") * F.col("share") * PASSED_ON).alias("score"))
+            scores = passed.union(anew).groupBy("host", "kind").agg(F.sum("score").alias("score"))
+        scores.write.parquet(f"{folder}/{turn}")
+        scores, turn = spark.read.parquet(f"{folder}/{turn}"), turn + 1
+        old = before.withColumnRenamed("score", "old")
+        change = F.abs(F.col("score") - F.coalesce("old", F.lit(0.0)))
+        moving = not scores.join(old, ["host", "kind"], "left").filter(change > TOLERANCE * F.col("score")).isEmpty()
     return scores
 
 
@@ -92,8 +101,9 @@ def judge_urls(df: DataFrame, id_col: str, url_col: str, html_col: str, rules: l
     seeds = judged.filter("found is not null").groupBy("host", kind).agg(F.count("*").alias("pages"))
     scores = spread_scores(host_links(pages, "html"), seeds)
     by_host = scores.groupBy(F.col("host").alias("scored")).agg(
-        *(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0)).alias(k) for k in ("trust", "distrust")))
-    blocked = F.coalesce(F.col("distrust") > threshold * F.col("trust"), F.lit(False))
+        *(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")))
+    # scores closer than they are settled count as equal
+    blocked = F.coalesce(F.col("distrust") > threshold * F.col("trust") * (1 + 10 * TOLERANCE), F.lit(False))
     return judged.join(by_host, judged["host"] == by_host["scored"], "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"), "trust", "distrust")

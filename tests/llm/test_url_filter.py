@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from cellwright.llm.url_filter import PASSED_ON, SITE_RULES, STEPS, UNIT, judge_urls
+from cellwright.llm.url_filter import PASSED_ON, SITE_RULES, UNIT, judge_urls
 
 URLS = ["http://WWW.Example.com/en/a?b#c", "https://x.example.com/en/", "http://example.com/en", "ftp://a.net/es/1", "http://net/fr/",
         "http://a.org?x=/y", "http://a.org#/z", "http://É.Org/p\nq", "no url", "", None, "://h/p", "a://b://c/d", "http://notnet/es/",
@@ -47,7 +47,7 @@ def scores(pages):
             total[a] += n
         given = {h: n / sum(seed.values()) for h, n in seed.items()}
         now = dict(given)
-        for _ in range(STEPS):
+        for _ in range(300):
             new = Counter({h: (1 - PASSED_ON) * s for h, s in given.items()})
             for (a, b), n in ways.items():
                 new[b] += PASSED_ON * now.get(a, 0) * n / total[a]
@@ -78,3 +78,12 @@ def test_equals_plain_reading(spark):
         if verdict or abs(trust - distrust) > 1e-8 or not host:
             assert r.verdict == (verdict or ("block" if distrust > trust else "allow"))
     assert judge_urls(df.limit(0), "page_id", "url", "html", SITE_RULES).count() == 0
+
+
+def test_scores_reach_far_hosts(spark):
+    hosts = ["good.com", *(f"h{i}.org" for i in range(12))]
+    pages = [(i, f"http://{host}/", f'<a href="//{after}/x">t</a>') for i, (host, after) in enumerate(zip(hosts, [*hosts[1:], "end.org"], strict=True))]
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), "page_id", "url", "html", SITE_RULES).collect()
+    assert len(got) == 13
+    for r in got:
+        assert abs(r.trust / UNIT - (1 - PASSED_ON) * PASSED_ON**r.page_id) < 1e-9
