@@ -136,7 +136,12 @@ def corpus_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without those that consist of benchmark passages to a twentieth or more."""
-    found = find_benchmark_passages(docs, benchmark, "doc_id", "text", "item_id", "text")
-    bad = found.filter(CONTAMINATED).select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]), "left_anti")
+    """The documents without those that consist of benchmark passages to a twentieth or more.
+
+    Texts are judged, not ids, so ids may be missing or repeated.  Documents without a text stay.
+    """
+    digest = F.sha2(docs["text"].cast("binary"), 256)
+    texts = docs.filter(docs["text"].isNotNull()).select(digest.alias("digest"), "text").dropDuplicates(["digest"])
+    found = find_benchmark_passages(texts, benchmark, "digest", "text", "item_id", "text")
+    bad = found.filter(CONTAMINATED).select(F.col("doc_id").alias("bad"))
+    return docs.join(bad, digest == bad["bad"], "left_anti")

@@ -130,11 +130,11 @@ def _without_copies(texts: list[str | None], toxic: np.ndarray) -> tuple[list[st
 
 def _calibrated(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and shift of the logistic curve that fits the labels best, from a grid around the plain one."""
-    slopes, shifts = np.meshgrid(np.linspace(0.1, 2, 20), np.linspace(-12, 6, 73), indexing="ij")
-    z = slopes[..., None] * worst + shifts[..., None]
-    loss = np.where(toxic, np.logaddexp(0, -z), np.logaddexp(0, z)).mean(axis=2)
-    best = np.unravel_index(np.argmin(loss), loss.shape)
-    return float(slopes[best]), float(shifts[best])
+    grid = [(slope, shift) for slope in np.linspace(0.1, 2, 20) for shift in np.linspace(-12, 6, 73)]
+    signs = np.where(toxic, -1.0, 1.0)
+    losses = [np.logaddexp(0, signs * (slope * worst + shift)).mean() for slope, shift in grid]
+    slope, shift = grid[int(np.argmin(losses))]
+    return float(slope), float(shift)
 
 
 def fit_toxicity(texts: list[str | None], toxic: list[int]) -> ToxicityModel:

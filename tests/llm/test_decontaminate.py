@@ -53,3 +53,12 @@ def test_no_rows(spark):
     none = spark.createDataFrame([], "item_id int, text string")
     assert [tuple(r) for r in find_benchmark_passages(df, none, "doc_id", "text", "item_id", "text").collect()] == [(1, 2, 0, [])]
     assert find_benchmark_passages(df.limit(0), none, "doc_id", "text", "item_id", "text").count() == 0
+
+
+def test_clean_rows_stay_whatever_their_ids(spark):
+    leak = " ".join(f"word{i}x" for i in range(20)).replace("0", "o")
+    rows = [(1, "a clean text"), (1, leak), (None, "another clean one"), (None, leak + " end"), (2, leak), (3, None), (3, "a clean text"), (4, "")]
+    df = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, bad string")
+    kept = drop_contaminated(df, spark.createDataFrame([(9, leak)], "item_id int, text string"))
+    assert kept.columns == df.columns
+    assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted([rows[0], rows[2], rows[5], rows[6], rows[7]], key=str)
