@@ -1,12 +1,12 @@
 """Loading tables and text feeds into wide-column cell stores, and exporting them sorted.
 
-A cell store here is a folder of committed versions, each a complete set of Parquet
-cells.  A load merges its cells into the newest version and commits the result as the
-next one, so loads add up and none rewrites what it reads.
+Loads into one store add up: each adds only its own cells, and reading picks the current ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +14,10 @@ from cellwright.functions import json as J
 from cellwright.operators import cells as C
 from cellwright.plans.companies import COMPANY_QUALIFIERS, DEFAULT_LOAD_TS, company_numbers_with_default, decode_company_table
 from cellwright.session import new_output_path
+from cellwright.sources.cell_store import load_cells, load_history, read_store
 from cellwright.sources.lines import delimited_ingest, field, split_fields
 from cellwright.sources.sinks import write_overwrite
 from cellwright.sources.tables import read_table, with_row_order
-from cellwright.streaming.versions import commit, last_committed, read_current, version_path
 
 
 def write_sorted_cells(cells: DataFrame, path: str, num_partitions: int | None = None) -> None:
@@ -25,31 +25,6 @@ def write_sorted_cells(cells: DataFrame, path: str, num_partitions: int | None =
     write_overwrite(C.sort_cells_for_export(cells, num_partitions), path)
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """The cells that a store holds after its latest load; None if nothing was loaded yet."""
-    return read_current(spark, store)
-
-
-def load_cells(spark: SparkSession, cells: DataFrame, store: str, incoming_wins: bool = False) -> DataFrame:
-    """Load cells into a store, created if absent, and return the cells of this load.
-
-    For a cell that the store has already the newest ``ts`` wins, or the incoming cell
-    when ``incoming_wins``.  Loads into one store must follow each other.
-    """
-    version = last_committed(spark, store)
-    number = 0 if version is None else version + 1
-    write_overwrite(cells, f"{store}/loads/{number}")  # computed once, for the store and for the caller
-    incoming = spark.read.parquet(f"{store}/loads/{number}")
-    if version is None:
-        merged = C.latest_cells(incoming)
-    else:
-        existing = spark.read.parquet(version_path(store, version))
-        merged = C.replace_cells(existing, incoming) if incoming_wins else C.merge_cells(existing, incoming)
-    write_sorted_cells(merged, version_path(store, number))
-    commit(spark, store, number)
-    return incoming
-
-
 def _article_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "article_docs").filter(J.is_json_object(F.col("_source")))
     p = J.parse_members(F.col("_source"), ["catid", "author", "id", "title", "classify", "view_count"])
@@ -99,6 +74,27 @@ def build_company_store(spark: SparkSession, tables_dir: str, load_ts: int = DEF
     return C.cells_to_table(read_store(spark, store), list(COMPANY_STORE_TYPES), decode=COMPANY_STORE_TYPES)
 
 
+#: Beginnings of 2020, 2021 and 2022, in epoch milliseconds.
+YEARS = (1577836800000, 1609459200000, 1640995200000)
+
+
+def load_company_history(spark: SparkSession, tables_dir: str, cuts: Sequence[int] = YEARS, store: str | None = None) -> DataFrame:
+    """Load the company cells in one load per span of write time and report what each changed.
+
+    ``cuts`` are ascending; a cut belongs to the span that it begins.  Every load is named by its
+    span, so repeating a run on the same ``store`` adds nothing.  Without a given ``store`` the
+    files that ``load_history`` reads tell where it is: see ``inputFiles()`` of the returned table.
+    """
+    store = store or new_output_path(spark, "company_history")
+    cells = read_table(spark, tables_dir, "company_cells")
+    for start, end in zip([None, *cuts], [*cuts, None], strict=True):
+        span = cells.filter(F.lit(True) if start is None else F.col("ts") >= start).filter(F.lit(True) if end is None else F.col("ts") < end)
+        load_cells(spark, span.select(*C.CELL_COLUMNS).distinct(), store, name=f"{start} to {end}")
+    return load_history(spark, store).select(
+        (F.col("load") + 1).cast("int").alias("load"), "rows_written", F.col("new_row_keys").alias("new_companies"), "new_cells", "changed_cells",
+        F.col("row_keys").alias("companies"), "cells")
+
+
 def lines_to_cells(lines: DataFrame, delimiter: str, qualifiers: list[str], ts: int) -> DataFrame:
     """``key,<q1>,<q2>...`` lines to one text cell per present field; the later line wins."""
     ordered = with_row_order(lines)

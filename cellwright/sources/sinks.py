@@ -1,4 +1,4 @@
-"""Writing results: overwrite, append and create-if-absent, never over an input."""
+"""Writing results: overwrite and append, never over an input."""
 
 from __future__ import annotations
 
@@ -42,15 +42,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     except AnalysisException:
         return False
     return True
-
-
-def write_create_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
-    """Create the collection at ``path`` from ``df`` only if it does not exist yet.
-
-    Returns True when it was created.
-    """
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        return False
-    df.write.format(fmt).mode("errorifexists").save(path)
-    return True

@@ -1,25 +1,24 @@
-"""Newest version of every cell, kept current while a cell table is read as a stream."""
+"""Newest version of every cell, kept current while a cell table is read as a stream.
+
+Each micro-batch is a load of its own into a cell store, which costs what its cells cost, however
+large the store is.  Late cells need no memory of what came before, since reading the store
+picks the newest version.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwright.operators.cells import latest_cells, merge_cells
+from cellwright.operators.cells import latest_cells
 from cellwright.session import new_output_path, shared_dir
-from cellwright.streaming import buckets as B
-
-CELL_SCHEMA = "row_key string, family string, qualifier string, value binary, ts bigint"
+from cellwright.sources.cell_store import CELL_SCHEMA, load_cells, read_store
 
 
-def upsert_cells(spark: SparkSession, root: str):
-    """A foreachBatch function that merges a batch into the buckets that it touches."""
+def add_cells(spark: SparkSession, store: str):
+    """A foreachBatch function that adds the newest cells of a batch to a store, once however often it is replayed."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_cells(batch).persist()
-        touched = B.touched_buckets(incoming, "row_key")
-        current = merge_cells(B.read_buckets(spark, root, CELL_SCHEMA, touched, before=batch_id), incoming)
-        B.write_buckets(current, root, batch_id, "row_key", touched)
-        incoming.unpersist()
+        load_cells(spark, latest_cells(batch), store, name=f"batch {batch_id}")
 
     return apply
 
@@ -27,7 +26,7 @@ def upsert_cells(spark: SparkSession, root: str):
 def stream_company_cells_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                 checkpoint: str | None = None, source: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the company cells as a stream and keep the current cells as an upserted table.
+    """Read the company cells as a stream and keep a store of the current cells.
 
     Runs until the available input is processed and returns the current table.
     Restarting with the same ``checkpoint`` and ``out_dir`` resumes without loss.
@@ -44,9 +43,9 @@ def stream_company_cells_latest(spark: SparkSession, tables_dir: str, out_dir: s
     stream = reader.parquet(source)
     query = (
         stream.writeStream.option("checkpointLocation", ckpt)
-        .foreachBatch(upsert_cells(spark, out))
+        .foreachBatch(add_cells(spark, out))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return B.read_buckets(spark, out, CELL_SCHEMA)
+    return read_store(spark, out)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellwright.operators import cells as C
 from cellwright.plans import articles as A
-from cellwright.streaming import buckets as B
+from cellwright.sources.cell_store import CELL_SCHEMA, load_history, read_store
 from cellwright.streaming import cells as SC
 from cellwright.streaming import changes as SX
 
@@ -55,18 +55,15 @@ def test_stream_of_cells_keeps_newest_after_restart(spark, odd, scratch):
     assert current.exceptAll(expected).count() == 0 and expected.exceptAll(current).count() == 0
 
 
-def test_a_batch_rewrites_only_its_buckets_and_can_be_replayed(spark, scratch):
-    def cells(*rows):
-        return spark.createDataFrame([(k, "info", "q", bytearray(v), ts) for k, v, ts in rows], SC.CELL_SCHEMA)
+def test_a_batch_writes_only_its_cells_and_can_be_replayed(spark, scratch):
+    store = f"{scratch}/t"
 
-    def current():
-        return {r["row_key"]: bytes(r["value"]) for r in B.read_buckets(spark, scratch + "/t", SC.CELL_SCHEMA).collect()}
+    def cells(*rows):
+        return spark.createDataFrame([(k, "info", "q", bytearray(v), ts) for k, v, ts in rows], CELL_SCHEMA)
 
-    apply = SC.upsert_cells(spark, f"{scratch}/t")
+    apply = SC.add_cells(spark, store)
     apply(cells(*((str(k), b"old", 2) for k in range(200))), 0)
-    second = cells(("7", b"new", 3), ("8", b"late", 1), ("7", b"new", 3))
     for _ in range(2):  # a restart may hand the same batch in again
-        apply(second, 1)
-        assert current() == {str(k): b"new" if k == 7 else b"old" for k in range(200)}
-    versions = spark.read.parquet(f"{scratch}/t/v=1").select("bucket").distinct().count()
-    assert versions == len(B.touched_buckets(second, "row_key")) < B.BUCKETS
+        apply(cells(("7", b"new", 3), ("8", b"late", 1), ("7", b"new", 3)), 1)
+        assert {r["row_key"]: bytes(r["value"]) for r in read_store(spark, store).collect()} == {str(k): b"new" if k == 7 else b"old" for k in range(200)}
+    assert [(r["load"], r["rows_written"]) for r in load_history(spark, store).orderBy("load").collect()] == [(0, 200), (1, 2)]
