@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwright.operators.enrich import hot_key_join
 from cellwright.session import new_output_path
 
 
 def _point_to_least(edges: DataFrame) -> DataFrame:
     """For every ``u``, the least of it and its neighbours ``v``, beside each of its edges."""
     least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return edges.join(least, "u")
+    return hot_key_join(edges, least, "u")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

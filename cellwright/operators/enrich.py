@@ -105,3 +105,15 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 200) -> DataFrame:
 def is_one(text: Column) -> Column:
     """Text that reads as the integer 1 under the lenient cast (``'1'``, ``' 1'``, ``'1.0'``)."""
     return F.coalesce(lenient_integer(text, "int") == 1, F.lit(False))
+
+
+def hot_key_join(df: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``df.join(side, key, how)`` in a form that Spark can split where one key has very many rows.
+
+    Adaptive execution splits an overfull partition only if both sides were shuffled for the join.
+    A side just aggregated by the same key was not: its partitions are reused as they are.  A key
+    wrapped in a struct is a new one to Spark, so both sides are shuffled.  Null keys match nothing.
+    """
+    wrapped = F.when(F.col(key).isNotNull(), F.struct(key))
+    left, right = df.withColumn("_hot_key", wrapped), side.withColumn("_hot_key", wrapped).drop(key)
+    return left.join(right, "_hot_key", how).drop("_hot_key")

@@ -10,7 +10,7 @@ from cellwright.functions.numbers import lenient_integer
 from cellwright.functions.text import strip_controls, utf8_text
 from cellwright.operators import cells as C
 from cellwright.operators.components import connected_components
-from cellwright.operators.enrich import is_one
+from cellwright.operators.enrich import hot_key_join, is_one
 from cellwright.sources.tables import read_table
 
 SITE_QUALIFIERS = ["c_url", "c_url2", "c_url_new"]
@@ -50,7 +50,7 @@ def company_groups_by_website(spark: SparkSession, tables_dir: str) -> DataFrame
     sites = F.array_distinct(F.array_compact(F.array(*[strip_controls(F.lower(q)) for q in SITE_QUALIFIERS])))
     listed = company.select("row_key", F.explode(sites).alias("site")).filter("site <> ''")
     first = listed.groupBy("site").agg(F.min("row_key").alias("first"))
-    groups = connected_components(listed.join(first, "site").select(F.col("row_key").alias("u"), F.col("first").alias("v")))
+    groups = connected_components(hot_key_join(listed, first, "site").select(F.col("row_key").alias("u"), F.col("first").alias("v")))
     member = company.select("row_key").join(groups, F.col("row_key") == F.col("node"), "left").select(
         "row_key", F.coalesce("component", "row_key").alias("group_id"))
     sizes = member.groupBy("group_id").agg(F.count("*").alias("group_size"))
