@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellwright.functions.text import like_pattern, tokens
+from cellwright.operators.fuzzy import edit_distance
+from cellwright.session import new_output_path
 
 K1 = 1.2
 B = 0.75
@@ -34,6 +34,12 @@ def _tf(toks: Column, term: str) -> Column:
     return F.size(F.filter(toks, lambda x: x == F.lit(term)))
 
 
+def term_score(n_docs: Column, avgdl: Column, n: Column, tf: Column, length: Column) -> Column:
+    """What a term that is in ``n`` documents adds to the BM25 score of one that holds it ``tf`` times."""
+    idf = F.log(1 + (n_docs - n + 0.5) / (n + 0.5))
+    return idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / avgdl))
+
+
 def bm25_scores(docs: DataFrame, fields: Sequence[str], terms: Sequence[str] | None = None,
                 per_field: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """Add ``_tok_<f>`` token arrays and ``_bm25_<f>`` scores (0 when no term matches).
@@ -65,13 +71,11 @@ def bm25_scores(docs: DataFrame, fields: Sequence[str], terms: Sequence[str] | N
         t = F.col(toks[f])
         n_docs = s[f"N_{f}"].cast("double")
         avgdl = s[f"L_{f}"].cast("double") / n_docs
-        norm = K1 * (1 - B + B * F.size(t) / avgdl)
         parts = []
         for i, q in enumerate(terms):
-            n = s[f"n_{f}_{i}"].cast("double")
-            idf = F.log(1 + (n_docs - n + 0.5) / (n + 0.5))
             tf = _tf(t, q)
-            parts.append(F.when(tf > 0, idf * tf * (K1 + 1) / (tf + norm)).otherwise(F.lit(0.0)))
+            score = term_score(n_docs, avgdl, s[f"n_{f}_{i}"].cast("double"), tf, F.size(t))
+            parts.append(F.when(tf > 0, score).otherwise(F.lit(0.0)))
         scores[f"_bm25_{f}"] = sum(parts[1:], parts[0])
     return d.withColumns(scores)
 
@@ -152,7 +156,7 @@ def fuzzy_match(docs: DataFrame, field: str, term: str, key: str = "_id") -> Dat
 
     The distinct vocabulary of the field is narrowed with Spark's ``levenshtein``
     (a swap costs it two edits, so ``2k`` bounds it), and only those candidates
-    get the exact distance in a vectorised Python function.
+    get the exact distance.
     """
     k = allowed_edits(term)
     exploded = docs.select(key, F.explode(F.array_distinct(tokens(F.col(field)))).alias("_t"))
@@ -161,24 +165,7 @@ def fuzzy_match(docs: DataFrame, field: str, term: str, key: str = "_id") -> Dat
         (F.abs(F.length("_t") - len(term)) <= k) & (F.levenshtein(F.col("_t"), F.lit(term), 2 * k) >= 0)
     )
 
-    @F.pandas_udf(T.IntegerType())
-    def distance(tok: pd.Series) -> pd.Series:
-        def osa(a: str, b: str) -> int:
-            # Optimal string alignment: insert, delete, substitute, swap neighbours.
-            prev2, prev = None, list(range(len(b) + 1))
-            for i in range(1, len(a) + 1):
-                cur = [i] + [0] * len(b)
-                for j in range(1, len(b) + 1):
-                    cost = 0 if a[i - 1] == b[j - 1] else 1
-                    cur[j] = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + cost)
-                    if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
-                        cur[j] = min(cur[j], prev2[j - 2] + 1)
-                prev2, prev = prev, cur
-            return prev[len(b)]
-
-        return tok.map(lambda t: osa(t, term)).astype("int32")
-
-    close = cand.select("_t", distance(F.col("_t")).alias("_d")).filter(F.col("_d") <= k)
+    close = cand.select("_t", edit_distance(F.col("_t"), F.lit(term)).alias("_d")).filter(F.col("_d") <= k)
     hits = exploded.join(close, "_t").groupBy(key).agg(F.min("_d").alias("_d"))
     return hits.select(key, (F.lit(1.0) / (F.col("_d") + 1)).alias("_score"))
 
@@ -241,3 +228,37 @@ def top_hits(hits: DataFrame, offset: int = 0, size: int = 10, key: str = "_id",
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.filter(F.col("rank") > offset)
 
+
+def match_many(docs: DataFrame, field: str, queries: DataFrame, size: int = 10, key: str = "_id", keep: Sequence[str] = (),
+               decimals: int = 6) -> DataFrame:
+    """The first page of hits of every query in a table, as ``match`` and ``top_hits`` give them for one.
+
+    ``queries`` has ``query_id`` and ``text``.  Queries of the same tokens are run once.  The documents
+    are read and split into tokens once and joined with the queries on the tokens.  Returns
+    ``query_id``, ``rank``, the key, ``_score`` and the ``keep`` columns; queries without hits give no row.
+    """
+    spark, folder = docs.sparkSession, new_output_path(docs.sparkSession, "searches")
+    # written, so that every later reading finds the same row numbers
+    docs.select(key, *keep, tokens(F.col(field)).alias("_tokens")).filter(F.size("_tokens") > 0).withColumn(
+        "_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+    rows = spark.read.parquet(f"{folder}/documents")
+    asked = queries.select("query_id", F.array_join(F.array_distinct(tokens(F.col("text"))), " ").alias("_search")).filter("_search <> ''")
+    terms = asked.select("_search").distinct().select(
+        "_search", F.size(F.split("_search", " ")).alias("_terms"), F.posexplode(F.split("_search", " ")).alias("_place", "_term"))
+
+    found = F.transform(F.array_distinct("_tokens"), lambda t: F.struct(t.alias("_term"), F.size(F.filter("_tokens", lambda x: x == t)).alias("tf")))
+    postings = rows.select(F.col(key), "_row", F.size("_tokens").alias("length"), F.inline(found))
+    frequency = postings.join(terms.select("_term").distinct(), "_term", "left_semi").groupBy("_term").agg(F.count("*").cast("double").alias("n"))
+    n_docs, avgdl = (rows.agg(x).scalar() for x in (F.count("*").cast("double"), F.sum(F.size("_tokens")).cast("double") / F.count("*").cast("double")))
+    score = term_score(n_docs, avgdl, F.col("n"), F.col("tf"), F.col("length"))
+    parts = postings.join(terms.join(frequency, "_term"), "_term").select("_search", "_terms", F.col(key), "_row", "_place", score.alias("_score"))
+
+    one = parts.filter("_terms = 1").select("_search", key, "_row", "_score")
+    # added up in the order of the tokens, as for a single query, so that no digit differs
+    in_order = F.aggregate(F.sort_array(F.collect_list(F.struct("_place", "_score"))), F.lit(0.0), lambda total, part: total + part["_score"])
+    several = parts.filter("_terms > 1").groupBy("_search", key, "_row").agg(in_order.alias("_score"))
+    # Spark keeps the best of each task before it brings those of a search together
+    rank = F.row_number().over(Window.partitionBy("_search").orderBy(F.round("_score", decimals).desc(), F.col(key), "_row"))
+    best = one.union(several).withColumn("rank", rank).filter(F.col("rank") <= size)
+    page = best.join(rows.select("_row", *keep), "_row")
+    return asked.join(page, "_search").select("query_id", "rank", key, "_score", *keep)

@@ -51,6 +51,9 @@ vocation year_established year_established_new youtube
 PERSON_QUALIFIERS = ["company_id", "name", "position", "email", "phone", "country", "update_time", "source_url"]
 EMAIL_QUALIFIERS = ["company_id", "email", "is_valid", "checked_at"]
 
+# The stores that the enriched collection is built from.
+STORES = ["company_cells", "person_cells", "email_cells", "phone_cells"]
+
 DEFAULT_LOAD_TS = 1735689600000  # 2025-01-01T00:00:00Z, later than every stored version
 
 
@@ -140,15 +143,15 @@ def enrich_entities(company: DataFrame, persons: DataFrame, emails: DataFrame, p
     return cleaned.select(*qualifiers, "tel_id", "staff_status")
 
 
+def enrich_stores(company_cells: DataFrame, person_cells: DataFrame, email_cells: DataFrame, phone_cells: DataFrame,
+                  tz: str = "UTC") -> DataFrame:
+    """The enriched, flagged company collection of four cell stores."""
+    return enrich_entities(decode_company_cells(company_cells), person_links(person_cells), email_verdicts(email_cells), phone_lookup(phone_cells), tz)
+
+
 def enrich_company_flags(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """The enriched, flagged company collection built from the four cell stores."""
-    return enrich_entities(
-        decode_company_table(spark, tables_dir),
-        person_links(read_table(spark, tables_dir, "person_cells")),
-        email_verdicts(read_table(spark, tables_dir, "email_cells")),
-        phone_lookup(read_table(spark, tables_dir, "phone_cells")),
-        tz,
-    )
+    return enrich_stores(*(read_table(spark, tables_dir, table) for table in STORES), tz)
 
 
 def enrichment_row_reconcile(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:

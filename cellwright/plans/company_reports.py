@@ -11,6 +11,10 @@ from cellwright.functions.text import strip_controls, utf8_text
 from cellwright.operators import cells as C
 from cellwright.operators.components import connected_components
 from cellwright.operators.enrich import hot_key_join, is_one
+from cellwright.operators.fuzzy import close_texts
+from cellwright.session import new_output_path
+from cellwright.sources.lines import delimited_ingest
+from cellwright.sources.sinks import write_overwrite
 from cellwright.sources.tables import read_table
 
 SITE_QUALIFIERS = ["c_url", "c_url2", "c_url_new"]
@@ -57,6 +61,47 @@ def company_groups_by_website(spark: SparkSession, tables_dir: str) -> DataFrame
     return member.join(sizes, "group_id").select("row_key", "group_id", "group_size")
 
 
+def merged_company_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One record for each group of companies that share a website, with the latest filled value of every field.
+
+    The records are written to ``records`` and the group that replaces each row key to ``members``,
+    so that links can follow.  An empty text never replaces a filled one.
+    """
+    out = out_dir or new_output_path(spark, "merged_companies")
+    write_overwrite(company_groups_by_website(spark, tables_dir).select("row_key", "group_id"), f"{out}/members")
+    members = spark.read.parquet(f"{out}/members")
+    current = C.latest_cells(read_table(spark, tables_dir, "company_cells").filter("family = 'info'"))
+    filled = current.withColumn("text", utf8_text(F.col("value"))).filter(strip_controls(F.col("text")) != "")
+    # equal values first, each with its latest time and the first company that has it from then
+    values = filled.join(members, "row_key").groupBy("group_id", "qualifier", "text", "value").agg(
+        F.max("ts").alias("ts"), F.min_by("row_key", F.struct(-F.col("ts"), F.col("row_key"))).alias("source"))
+    records = values.groupBy("group_id", "qualifier").agg(
+        F.max(F.struct("ts", "value", "text", "source")).alias("latest"), F.count_distinct("text").alias("n_values"))
+    write_overwrite(records.select("group_id", "qualifier", F.col("latest.text").alias("value"), "latest.ts", "latest.source", "n_values"), f"{out}/records")
+    return spark.read.parquet(f"{out}/records")
+
+
+def match_contacts_to_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known person's name closest to each name of the contact feed, within the edits that its length allows.
+
+    Names are compared in lower case, without spaces around them.
+    """
+    def counted(df: DataFrame, count: str) -> DataFrame:
+        return df.select(strip_controls(F.lower("name")).alias("name")).filter("name <> ''").groupBy("name").agg(F.count("*").alias(count))
+
+    contacts = counted(delimited_ingest(read_table(spark, tables_dir, "contact_lines"), ",", ["key", "name", "age"]), "n_lines")
+    people = counted(C.cells_to_table(read_table(spark, tables_dir, "person_cells"), ["name"], only_with_cells=True), "n_people")
+    same = contacts.join(people, "name", "left")
+    unknown = same.filter("n_people is null").select("name")
+    closest = close_texts(unknown, people.select("name")).groupBy("term").agg(F.min(F.struct("distance", "found")).alias("s")).select(
+        "term", F.col("s.found").alias("match"), "s.distance")
+    near = closest.join(people.withColumnRenamed("name", "match"), "match").withColumnRenamed("n_people", "n_near")
+    known = F.col("n_people").isNotNull()
+    return same.join(near, same["name"] == near["term"], "left").select(
+        "name", "n_lines", F.when(known, F.col("name")).otherwise(F.col("match")).alias("match"),
+        F.when(known, 0).otherwise(F.col("distance")).alias("distance"), F.coalesce("n_people", "n_near", F.lit(0)).cast("long").alias("n_people"))
+
+
 def person_employment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each person's employers in turn, from the stored versions of the person's company link."""
     links = read_table(spark, tables_dir, "person_cells").filter("family = 'info' AND qualifier = 'company_id'")

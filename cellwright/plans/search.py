@@ -89,6 +89,21 @@ def article_search_page(spark: SparkSession, tables_dir: str, q: str = "zovenven
     return page.select("rank", "_id", "_score", F.col("title_string").alias("title")).orderBy("rank")
 
 
+def article_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A search for each distinct tag of the articles: ``query_id`` and ``text``, both the tag."""
+    docs = read_table(spark, tables_dir, "article_docs").filter(J.is_json_object(F.col("_source")))
+    tags = J.as_string_list(J.parse_members(F.col("_source"), ["tags"])["tags"])
+    return docs.select(F.explode(tags).alias("text")).filter("text is not null").distinct().select(F.col("text").alias("query_id"), "text")
+
+
+def saved_search_pages(spark: SparkSession, tables_dir: str, queries: DataFrame | None = None, size: int = 10) -> DataFrame:
+    """The best title hits of every search in a table (``query_id``, ``text``), by default one for each tag."""
+    articles = searchable_articles(read_table(spark, tables_dir, "article_docs"), ["title"], strings=["title"])
+    asked = article_tags(spark, tables_dir) if queries is None else queries
+    pages = S.match_many(articles, "title", asked, size, keep=["title_string"])
+    return pages.withColumnRenamed("title_string", "title")
+
+
 def search_hit_documents(spark: SparkSession, tables_dir: str, q: str = "zovenven", includes: Sequence[str] = (),
                          excludes: Sequence[str] = (), offset: int = 0, size: int = 100) -> DataFrame:
     """One page of title-match hits as documents with only the fields asked for.

@@ -133,3 +133,14 @@ def lenient_int(s):
         return None
     m = re.fullmatch(r"([+-]?[0-9]+)(\.[0-9]*)?", strip_edges(s))
     return int(m.group(1)) if m else None
+
+
+def swap_distance(a, b):
+    """Insertions, deletions, substitutions and swaps of neighbours, no part edited twice."""
+    rows = [[i + j if not i * j else 0 for j in range(len(b) + 1)] for i in range(len(a) + 1)]
+    for i in range(1, len(a) + 1):
+        for j in range(1, len(b) + 1):
+            rows[i][j] = min(rows[i - 1][j] + 1, rows[i][j - 1] + 1, rows[i - 1][j - 1] + (a[i - 1] != b[j - 1]))
+            if i > 1 and j > 1 and a[i - 2:i] == b[j - 2:j][::-1]:
+                rows[i][j] = min(rows[i][j], rows[i - 2][j - 2] + 1)
+    return rows[-1][-1]
