@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellwright.operators.components import connected_components
-from cellwright.operators.enrich import hot_key_join
+from cellwright.operators.enrich import hot_key_join, likely_among
 
 #: Small limits, so that a small table has an overfull partition.
 LIMITS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
@@ -51,3 +51,11 @@ def test_components_around_a_hub(spark, small_limits):
     edges = spark.range(30_000).select(F.col("id").alias("u"), F.when(F.col("id") < 20_000, 7).otherwise(F.col("id") - 1).alias("v"))
     groups = connected_components(edges)
     assert groups.agg(F.count("*"), F.max("component")).first()[:] == (30_000, 0)
+
+
+def test_filter_keeps_every_row_with_a_partner(spark):
+    others = spark.range(0, 60_000, 3).select(F.col("id").alias("k"))
+    df = spark.range(30_000).select("id", F.lit("x").alias("k"))
+    kept = {r.id for r in likely_among(df, "id", others, "k").collect()}
+    assert kept >= set(range(0, 30_000, 3)) and len(kept) < 10_200
+    assert likely_among(df, "id", others, "k").columns == df.columns and likely_among(df, "id", others.limit(0), "k").count() == 0
