@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cellwright.llm.batches import Columns, map_batches, record_batch
 from cellwright.llm.text import mix, shingle_set
 from cellwright.operators.components import connected_components
+from cellwright.operators.enrich import hot_key_join, likely_among
 from cellwright.session import new_output_path, table_path
 
 #: Shingles in more sets than this are indexed in pairs.
@@ -167,7 +168,8 @@ def _verified_links(docs: DataFrame, groups: DataFrame, words: int, percent: int
             yield {"node": batch.column(0), "component": batch.column(1), "own": batch.column(2), "blocks": batch.column(3),
                    "shingles": [shingle_set(text.as_py(), words).tobytes() for text in batch.column(4)]}
 
-    texts = placed.join(docs, placed["node"] == docs["doc_id"]).select("node", "component", "own", "blocks", "text")
+    likely = likely_among(docs, "doc_id", groups, "node")
+    texts = placed.join(likely, placed["node"] == likely["doc_id"]).select("node", "component", "own", "blocks", "text")
     members = map_batches(texts, sets, "node long, component long, own int, blocks int, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = members.withColumn("other", other).select(
@@ -198,13 +200,13 @@ def similar_groups(df: DataFrame, id_col: str, text_col: str, words: int = 5, pe
     filled = sketch.filter("n > 0 and doc_id is not null")
     equal = filled.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
     # one set's first document stands for all its copies; their list is written so that its size is known
-    narrow = filled.select("doc_id", "set_key").join(equal, "set_key").filter("doc_id <> rep").select("doc_id", "set_key")
+    narrow = hot_key_join(filled.select("doc_id", "set_key"), equal, "set_key").filter("doc_id <> rep").select("doc_id", "set_key")
     narrow.write.parquet(f"{folder}/copies")
     firsts = filled.join(spark.read.parquet(f"{folder}/copies"), ["doc_id", "set_key"], "left_anti")
     _index_keys(firsts.withColumnRenamed("doc_id", "rep"), percent).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
     heads = index.groupBy("key").agg(F.min("rep").alias("v"), F.count("*").alias("reps")).filter("reps > 1")
-    met = connected_components(index.join(heads, "key").select(F.col("rep").alias("u"), "v").distinct())
+    met = connected_components(hot_key_join(index, heads, "key").select(F.col("rep").alias("u"), "v").distinct())
     sizes = filled.groupBy("doc_id").agg(F.max("n").alias("n"))
     groups = met.join(sizes, met["node"] == sizes["doc_id"]).select("node", "component", "n")
     links = _verified_links(docs, groups, words, percent)
@@ -212,7 +214,7 @@ def similar_groups(df: DataFrame, id_col: str, text_col: str, words: int = 5, pe
     named = equal.join(components, equal["rep"] == components["node"], "left").select(
         F.col("set_key").alias("key"), F.coalesce("component", "rep").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull() & (F.col("n") > 0), F.col("set_key"))
-    return sketch.join(named, own == named["key"], "left").select(
+    return hot_key_join(sketch.select("doc_id", "n", own.alias("key")), named, "key", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
