@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cellwright.llm.batches import Columns, map_batches
 from cellwright.llm.storage import read_range, write_file
+from cellwright.operators.enrich import hot_key_join
 from cellwright.session import new_output_path, table_path
 
 #: An archive is closed once it holds so many bytes.
@@ -82,7 +83,7 @@ def write_archives(df: DataFrame, id_col: str, url_col: str, payload_col: str, f
     kept = pages.filter(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(
         F.max("record_id").alias("keeper"), F.count("*").alias("copies")).filter("copies > 1")
     revisits = F.col("keeper").isNotNull() & ~F.col("record_id").eqNullSafe(F.col("keeper"))
-    records = pages.join(kept, "digest", "left").select(
+    records = hot_key_join(pages, kept, "digest", "left").select(
         "record_id", "url", F.when(~revisits, F.col("payload")).alias("payload"), "size", "digest",
         F.when(revisits, F.col("keeper")).alias("refers_to"))
 
