@@ -29,3 +29,10 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
             yield record_batch(columns, arrow)
 
     return df.mapInArrow(run, schema, barrier)
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most so many."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

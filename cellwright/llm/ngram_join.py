@@ -15,10 +15,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellwright.llm.batches import Columns, map_batches, record_batch
+from cellwright.llm.batches import Columns, map_batches, record_batch, slices
 from cellwright.llm.text import mix, shingle_set
 from cellwright.operators.components import connected_components
 from cellwright.operators.enrich import hot_key_join, likely_among
@@ -26,6 +26,10 @@ from cellwright.session import new_output_path, table_path
 
 #: Shingles in more sets than this are indexed in pairs.
 FREQUENT = 16
+#: Most frequent shingles that are counted apart from the others.
+HOT_TOKENS = 2500
+#: Rows whose shingles a task holds at a time.
+ROWS = 1000
 #: Shingles of a candidate group that one task verifies; larger groups are verified in pairs of blocks.
 BLOCK_SHINGLES = 2_000_000
 
@@ -95,7 +99,7 @@ def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: size of its set, a key equal for equal sets, and the shingles its prefix can reach."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             rows = []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), words)
@@ -110,18 +114,32 @@ def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return map_batches(docs, run, "doc_id long, n int, set_key binary, tokens array<long>")
 
 
+def _shared_tokens(rows: DataFrame) -> DataFrame:
+    """The rows (rep, token) whose token more than one set has, with the number of these ``sets``.
+
+    Tokens are mostly met once, so rows are brought together by token and counted there, in one
+    shuffle.  The few tokens that very many sets share are found first, by a summary of fixed size,
+    and counted apart, so that none fills a task.
+    """
+    top = rows.agg(F.expr(f"approx_top_k(token, {HOT_TOKENS}, {4 * HOT_TOKENS})").alias("top")).select(F.explode("top.item").alias("token"))
+    hot = F.broadcast(top)
+    counted = rows.join(hot, "token", "left_semi").groupBy("token").agg(F.count("*").alias("sets"))
+    often = rows.join(F.broadcast(counted), "token")
+    rest = rows.join(hot, "token", "left_anti").withColumn("sets", F.count("*").over(Window.partitionBy("token")))
+    return often.select("rep", "token", "sets").union(rest.select("rep", "token", "sets")).filter("sets > 1")
+
+
 def _index_keys(sets: DataFrame, percent: int) -> DataFrame:
     """Rows (rep, index key) of all distinct sets that can have a partner."""
     bound = int(_end_of_first_part(percent)) - 2**63
     flipped = F.col("token").bitwiseXOR(F.lit(-2**63))  # signed order of these is unsigned order of tokens
-    rows = sets.select("rep", "n", F.explode("tokens").alias("token"))
-    shared = rows.groupBy("token").agg(F.count("*").alias("sets")).filter("sets > 1")
+    shared = _shared_tokens(sets.select("rep", F.explode("tokens").alias("token")))
     lows = F.size(F.filter("tokens", lambda t: t.bitwiseXOR(F.lit(-2**63)) < bound))
     per_set = sets.select("rep", "n", lows.alias("n_low"), F.size("tokens").alias("n_all"))
-    met = rows.join(shared, "token").groupBy("rep").agg(F.collect_list(F.struct("token", "sets", (flipped < bound).alias("low"))).alias("shared"))
+    met = shared.groupBy("rep").agg(F.collect_list(F.struct("token", "sets", (flipped < bound).alias("low"))).alias("shared"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             reps, keys = [], [np.zeros(0, dtype=np.uint64)]
             for rep, n, n_low, n_all, shared in zip(*batch.columns, strict=True):
                 values = shared.values
@@ -164,7 +182,7 @@ def _verified_links(docs: DataFrame, groups: DataFrame, words: int, percent: int
     placed = groups.join(weight, "component").withColumn("own", own)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             yield {"node": batch.column(0), "component": batch.column(1), "own": batch.column(2), "blocks": batch.column(3),
                    "shingles": [shingle_set(text.as_py(), words).tobytes() for text in batch.column(4)]}
 
