@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from cellwright.llm.batches import Columns, map_batches
 from cellwright.llm.text import LETTERS_AND_DIGITS, as_bytes, lower_ascii, mix, run_hashes, word_hashes
-from cellwright.session import table_path
+from cellwright.operators.enrich import likely_among
+from cellwright.session import new_output_path, table_path
 
 #: Words in a window, and in the grams whose hashes are compared within it.
 WINDOW, GRAM = 13, 8
@@ -93,11 +94,12 @@ def _short_windows(items: DataFrame) -> list[int]:
 
 
 def find_benchmark_passages(df: DataFrame, benchmark: DataFrame, id_col: str, text_col: str,
-                            item_id_col: str, item_text_col: str) -> DataFrame:
+                            item_id_col: str, item_text_col: str, only_met: bool = False) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_hit`` and ``item_ids`` (text) of the items found in it.
 
     An item shorter than a window must occur whole.  Null and empty texts have no words and
-    hit nothing; a repeated item counts once; an item without an id is listed as "".
+    hit nothing; a repeated item counts once; an item without an id is listed as "".  With
+    ``only_met``, documents that surely hit nothing are left out, and their texts stay where they are.
     """
     items = benchmark.select(F.coalesce(F.col(item_id_col).cast("string"), F.lit("")).alias("item_id"),
                              F.col(item_text_col).alias("item_text")).filter("item_text is not null").distinct()
@@ -118,7 +120,13 @@ def find_benchmark_passages(df: DataFrame, benchmark: DataFrame, id_col: str, te
             n_words, n_hit, item_ids = zip(*rows, strict=True) if rows else ([], [], [])
             yield {"doc_id": batch.column(0), "n_words": n_words, "n_hit": n_hit, "item_ids": item_ids}
 
-    joined = docs.join(candidates, docs["doc_id"].eqNullSafe(candidates["met_id"]), "left").select("doc_id", "text", "items")
+    if only_met:
+        path = new_output_path(df.sparkSession, "benchmark-candidates")
+        candidates.write.parquet(path)  # read twice
+        candidates = df.sparkSession.read.parquet(path)
+        docs = likely_among(docs, "doc_id", candidates, "met_id")
+    how = "inner" if only_met else "left"
+    joined = docs.join(candidates, docs["doc_id"].eqNullSafe(candidates["met_id"]), how).select("doc_id", "text", "items")
     kind = dict(docs.dtypes)["doc_id"]
     return map_batches(joined, run, f"doc_id {kind}, n_words long, n_hit long, item_ids array<string>")
 
@@ -141,7 +149,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Texts are judged, not ids, so ids may be missing or repeated.  Documents without a text stay.
     """
     digest = F.sha2(docs["text"].cast("binary"), 256)
-    texts = docs.filter(docs["text"].isNotNull()).select(digest.alias("digest"), "text").dropDuplicates(["digest"])
-    found = find_benchmark_passages(texts, benchmark, "digest", "text", "item_id", "text")
-    bad = found.filter(CONTAMINATED).select(F.col("doc_id").alias("bad"))
+    texts = docs.filter(docs["text"].isNotNull()).select(digest.alias("digest"), "text")
+    found = find_benchmark_passages(texts, benchmark, "digest", "text", "item_id", "text", only_met=True)
+    bad = found.filter(CONTAMINATED).select(F.col("doc_id").alias("bad")).distinct()
     return docs.join(bad, digest == bad["bad"], "left_anti")
