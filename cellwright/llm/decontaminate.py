@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwright.llm.batches import Columns, map_batches
+from cellwright.llm.batches import Columns, map_batches, slices
 from cellwright.llm.text import LETTERS_AND_DIGITS, as_bytes, lower_ascii, mix, run_hashes, word_hashes
 from cellwright.operators.enrich import likely_among
 from cellwright.session import new_output_path, table_path
 
 #: Words in a window, and in the grams whose hashes are compared within it.
 WINDOW, GRAM = 13, 8
+#: Rows whose hashes a task holds at a time.
+ROWS = 1000
 
 
 def words_of(text: str | None) -> np.ndarray:
@@ -67,7 +69,7 @@ def _fingerprint_rows(df: DataFrame, id_col: str, text_col: str, name: str, wind
     """Rows of (id, kept hash); ``windows`` lists the window sizes, None stands for each text's own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             hashes, lengths = [], []
             for text in batch.column(1):
                 words = words_of(text.as_py())
@@ -111,7 +113,7 @@ def find_benchmark_passages(df: DataFrame, benchmark: DataFrame, id_col: str, te
         F.collect_list(F.struct("item_id", "item_text")).alias("items"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             rows = []
             for text, items in zip(batch.column(1), batch.column(2), strict=True):
                 words, items = words_of(text.as_py()), items.as_py() or []
@@ -148,7 +150,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Texts are judged, not ids, so ids may be missing or repeated.  Documents without a text stay.
     """
-    digest = F.sha2(docs["text"].cast("binary"), 256)
+    digest = F.unhex(F.md5(docs["text"].cast("binary")))
     texts = docs.filter(docs["text"].isNotNull()).select(digest.alias("digest"), "text")
     found = find_benchmark_passages(texts, benchmark, "digest", "text", "item_id", "text", only_met=True)
     bad = found.filter(CONTAMINATED).select(F.col("doc_id").alias("bad")).distinct()
