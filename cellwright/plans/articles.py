@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellwright.functions import json as J
@@ -42,18 +42,14 @@ def read_article_docs(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     docs = _docs(spark, tables_dir)
     out = out_dir or new_output_path(spark, "read_article_docs")
-    write_overwrite(D.typed_articles(docs), f"{out}/articles")
-    bad = docs.filter(~J.is_json_object(F.col("_source"))).select("_id", "_source", "_version")
-    write_overwrite(bad, f"{out}/quarantine")
-    kept = spark.read.parquet(f"{out}/articles")
-    quarantined = spark.read.parquet(f"{out}/quarantine")
-    counts = E.count_reconcile(kept, quarantined).select(
-        (F.col("rows_before") + F.col("rows_after")).alias("read"),
-        F.col("rows_before").alias("kept"),
-        F.col("rows_after").alias("quarantined"),
-    )
-    write_overwrite(counts, f"{out}/report")
-    return kept
+    readable, counts = J.is_json_object(F.col("_source")), Observation()
+    # counted while the articles are written
+    counted = docs.observe(counts, F.count("*").alias("read"), F.count_if(readable).alias("kept"))
+    write_overwrite(D.typed_articles(counted), f"{out}/articles")
+    write_overwrite(docs.filter(~readable).select("_id", "_source", "_version"), f"{out}/quarantine")
+    read, kept = counts.get["read"], counts.get["kept"]
+    write_overwrite(spark.createDataFrame([(read, kept, read - kept)], "read long, kept long, quarantined long"), f"{out}/report")
+    return spark.read.parquet(f"{out}/articles")
 
 
 def article_field_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
