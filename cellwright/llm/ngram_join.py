@@ -216,12 +216,11 @@ def similar_groups(df: DataFrame, id_col: str, text_col: str, words: int = 5, pe
     _sketch(docs, words, percent).write.parquet(f"{folder}/sketch")
     sketch = spark.read.parquet(f"{folder}/sketch")
     filled = sketch.filter("n > 0 and doc_id is not null")
-    equal = filled.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
-    # one set's first document stands for all its copies; their list is written so that its size is known
-    narrow = hot_key_join(filled.select("doc_id", "set_key"), equal, "set_key").filter("doc_id <> rep").select("doc_id", "set_key")
-    narrow.write.parquet(f"{folder}/copies")
-    firsts = filled.join(spark.read.parquet(f"{folder}/copies"), ["doc_id", "set_key"], "left_anti")
-    _index_keys(firsts.withColumnRenamed("doc_id", "rep"), percent).write.parquet(f"{folder}/index")
+    # one set's first document stands for all its copies, which are reduced before they are shuffled
+    firsts = filled.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.min_by(F.struct("n", "tokens"), "doc_id").alias("own"))
+    firsts.select("set_key", "rep", "own.*").write.parquet(f"{folder}/firsts")
+    firsts = spark.read.parquet(f"{folder}/firsts")
+    _index_keys(firsts, percent).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
     heads = index.groupBy("key").agg(F.min("rep").alias("v"), F.count("*").alias("reps")).filter("reps > 1")
     met = connected_components(hot_key_join(index, heads, "key").select(F.col("rep").alias("u"), "v").distinct())
@@ -229,7 +228,7 @@ def similar_groups(df: DataFrame, id_col: str, text_col: str, words: int = 5, pe
     groups = met.join(sizes, met["node"] == sizes["doc_id"]).select("node", "component", "n")
     links = _verified_links(docs, groups, words, percent)
     components = connected_components(links)
-    named = equal.join(components, equal["rep"] == components["node"], "left").select(
+    named = firsts.join(components, firsts["rep"] == components["node"], "left").select(
         F.col("set_key").alias("key"), F.coalesce("component", "rep").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull() & (F.col("n") > 0), F.col("set_key"))
     return hot_key_join(sketch.select("doc_id", "n", own.alias("key")), named, "key", "left").select(
