@@ -20,6 +20,7 @@ from cellwright.functions.text import strip_controls
 from cellwright.operators import cells as C
 from cellwright.operators import enrich as E
 from cellwright.session import new_output_path
+from cellwright.sources.bucketed import create_if_absent
 from cellwright.sources.sinks import write_overwrite
 from cellwright.sources.tables import read_table
 
@@ -154,6 +155,17 @@ def enrich_company_flags(spark: SparkSession, tables_dir: str, tz: str = "UTC")
     return enrich_stores(*(read_table(spark, tables_dir, table) for table in STORES), tz)
 
 
+def enrich_company_catalog(spark: SparkSession, tables_dir: str, table: str, path: str, buckets: int) -> DataFrame:
+    """The enriched company collection from a catalog table of decoded companies, made on first use.
+
+    Later runs neither decode nor shuffle the companies; persons, e-mail checks and phones are
+    read anew each time.
+    """
+    companies = create_if_absent(decode_company_table(spark, tables_dir), table, "row_key", buckets, path)
+    return enrich_entities(companies, person_links(read_table(spark, tables_dir, "person_cells")),
+                           email_verdicts(read_table(spark, tables_dir, "email_cells")), phone_lookup(read_table(spark, tables_dir, "phone_cells")))
+
+
 def enrichment_row_reconcile(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Companies and enriched rows before and after the joins, in one pass.
 
