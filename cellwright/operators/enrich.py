@@ -123,18 +123,21 @@ def hot_key_join(df: DataFrame, side: DataFrame, key: str, how: str = "inner") -
 FILTER_BITS, ROW_BITS = 1 << 25, 1 << 15
 
 
-def likely_among(df: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
+def likely_among(df: DataFrame, key: str, others: DataFrame, other_key: str, among: bool = True) -> DataFrame:
     """Rows of ``df`` whose key is in the other table, and few more: a filter to put before a join.
 
     Wide rows that find no partner then need not be shuffled.  The other table's keys are hashed
     into a bitmap, which is broadcast and takes 4 MB at most however many keys there are; with
-    very many it lets more rows through, but never drops one that has a partner.
+    very many it lets more rows through, but never drops one that has a partner.  With ``among``
+    false, exactly the other rows are returned: they surely have no partner.
     """
     def bit(name: str) -> Column:
         return F.pmod(F.xxhash64(F.col(name)), F.lit(FILTER_BITS))
 
     marks = others.select(bit(other_key).alias("_bit")).groupBy(F.expr(f"_bit div {ROW_BITS}").alias("_bits_from")).agg(
         F.bitmap_construct_agg(F.col("_bit") % ROW_BITS).alias("_bits"))
-    marked = df.withColumn("_bit", bit(key)).join(F.broadcast(marks), F.expr(f"_bit div {ROW_BITS}") == F.col("_bits_from"))
+    marked = df.withColumn("_bit", bit(key)).join(F.broadcast(marks), F.expr(f"_bit div {ROW_BITS}") == F.col("_bits_from"),
+                                                    "inner" if among else "left")
     byte = F.conv(F.hex(F.substring("_bits", F.expr(f"cast(_bit % {ROW_BITS} div 8 + 1 as int)"), F.lit(1))), 16, 10).cast("int")
-    return marked.filter(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1).select(*(df[c] for c in df.columns))
+    found = F.coalesce(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1, F.lit(False))
+    return marked.filter(found if among else ~found).select(*(df[c] for c in df.columns))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,17 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/cellwright/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder for tables that only the steps within read; it is removed after them."""
+    path = new_output_path(spark, name)
+    try:
+        yield path
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
