@@ -22,7 +22,7 @@ from cellwright.llm.batches import Columns, map_batches, record_batch, slices
 from cellwright.llm.text import mix, shingle_set
 from cellwright.operators.components import connected_components
 from cellwright.operators.enrich import hot_key_join, likely_among
-from cellwright.session import new_output_path, table_path
+from cellwright.session import new_output_path, scratch_folder, table_path
 
 #: Shingles in more sets than this are indexed in pairs.
 FREQUENT = 16
@@ -211,28 +211,30 @@ def similar_groups(df: DataFrame, id_col: str, text_col: str, words: int = 5, pe
     the least id that links reach.  Texts without words link with nothing.  Rows that share
     an id count as linked; rows without an id get no group.
     """
-    spark, folder = df.sparkSession, new_output_path(df.sparkSession, "ngram-join")
+    spark, found = df.sparkSession, new_output_path(df.sparkSession, "ngram-join")
     docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    _sketch(docs, words, percent).write.parquet(f"{folder}/sketch")
-    sketch = spark.read.parquet(f"{folder}/sketch")
-    filled = sketch.filter("n > 0 and doc_id is not null")
-    # one set's first document stands for all its copies, which are reduced before they are shuffled
-    firsts = filled.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.min_by(F.struct("n", "tokens"), "doc_id").alias("own"))
-    firsts.select("set_key", "rep", "own.*").write.parquet(f"{folder}/firsts")
-    firsts = spark.read.parquet(f"{folder}/firsts")
-    _index_keys(firsts, percent).write.parquet(f"{folder}/index")
-    index = spark.read.parquet(f"{folder}/index")
-    heads = index.groupBy("key").agg(F.min("rep").alias("v"), F.count("*").alias("reps")).filter("reps > 1")
-    met = connected_components(hot_key_join(index, heads, "key").select(F.col("rep").alias("u"), "v").distinct())
-    sizes = filled.groupBy("doc_id").agg(F.max("n").alias("n"))
-    groups = met.join(sizes, met["node"] == sizes["doc_id"]).select("node", "component", "n")
-    links = _verified_links(docs, groups, words, percent)
-    components = connected_components(links)
-    named = firsts.join(components, firsts["rep"] == components["node"], "left").select(
-        F.col("set_key").alias("key"), F.coalesce("component", "rep").alias("component_id"))
-    own = F.when(F.col("doc_id").isNotNull() & (F.col("n") > 0), F.col("set_key"))
-    return hot_key_join(sketch.select("doc_id", "n", own.alias("key")), named, "key", "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    with scratch_folder(spark, "shingle-sets") as folder:
+        _sketch(docs, words, percent).write.parquet(f"{folder}/sketch")
+        sketch = spark.read.parquet(f"{folder}/sketch")
+        filled = sketch.filter("n > 0 and doc_id is not null")
+        # one set's first document stands for all its copies, which are reduced before they are shuffled
+        firsts = filled.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.min_by(F.struct("n", "tokens"), "doc_id").alias("own"))
+        firsts.select("set_key", "rep", "own.*").write.parquet(f"{folder}/firsts")
+        firsts = spark.read.parquet(f"{folder}/firsts")
+        _index_keys(firsts, percent).write.parquet(f"{folder}/index")
+        index = spark.read.parquet(f"{folder}/index")
+        heads = index.groupBy("key").agg(F.min("rep").alias("v"), F.count("*").alias("reps")).filter("reps > 1")
+        met = connected_components(hot_key_join(index, heads, "key").select(F.col("rep").alias("u"), "v").distinct())
+        sizes = filled.groupBy("doc_id").agg(F.max("n").alias("n"))
+        groups = met.join(sizes, met["node"] == sizes["doc_id"]).select("node", "component", "n")
+        links = _verified_links(docs, groups, words, percent)
+        components = connected_components(links)
+        named = firsts.join(components, firsts["rep"] == components["node"], "left").select(
+            F.col("set_key").alias("key"), F.coalesce("component", "rep").alias("component_id"))
+        own = F.when(F.col("doc_id").isNotNull() & (F.col("n") > 0), F.col("set_key"))
+        hot_key_join(sketch.select("doc_id", "n", own.alias("key")), named, "key", "left").select(
+            "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")).write.parquet(found)
+    return spark.read.parquet(found)
 
 
 def corpus_similar_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from cellwright.llm.batches import Columns, map_batches, record_batch
 from cellwright.llm.induced_sort import repeated_starts
 from cellwright.llm.text import as_bytes, prefix_hashes, span_hashes
-from cellwright.session import new_output_path, table_path
+from cellwright.operators.enrich import likely_among
+from cellwright.session import new_output_path, scratch_folder, table_path
 
 
 #: Places for each shuffle partition, at least; a task sorts one place at a time.
@@ -43,7 +44,7 @@ def _least_over(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
 
 def window_runs(data: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one key: first window, last window, key, and how often its gram occurs (2 for more)."""
-    gram = max(1, passage // 5)
+    gram = max(1, passage // 3)  # longer ones rule out more windows, but make more runs
     empty = np.zeros(0, np.int64)
     if len(data) < passage:
         return empty, empty, empty, empty
@@ -156,27 +157,32 @@ def repeated_spans(df: DataFrame, text_col: str, passage: int = 200) -> DataFram
 
     Returns ``text_key``, the MD5 digest of the text, and ``spans``, unordered and maybe overlapping.
     """
-    spark, folder = df.sparkSession, new_output_path(df.sparkSession, "repeated-passages")
+    spark, found = df.sparkSession, new_output_path(df.sparkSession, "repeated-passages")
     texts = df.select(F.unhex(F.md5(F.col(text_col).cast("binary"))).alias("text_key"), F.col(text_col).alias("text")).filter(
         F.octet_length("text") >= passage)
-    _keys(texts, passage).write.parquet(f"{folder}/keys")
-    keys = spark.read.parquet(f"{folder}/keys")
-    often = keys.groupBy("key").agg(F.sum("times").alias("times"), F.sum("size").alias("size")).filter("times > 1")
-    often.select("key", "size", (F.col("size") > KEY_BYTES).alias("large")).write.parquet(f"{folder}/often")
-    often = spark.read.parquet(f"{folder}/often")
-    sizes = {r.large: r.size for r in often.groupBy("large").agg(F.sum("size").alias("size")).collect()}
-    distinct = texts.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
-
-    def with_keys(large: bool) -> DataFrame:
-        chosen = often.filter(F.col("large") == large).select("key")
-        wanted = keys.select("text_key", "key").join(chosen, "key").groupBy("text_key").agg(F.collect_set("key").alias("wanted"))
-        return distinct.join(wanted, "text_key").select("text_key", "copies", "text", "wanted")
-
-    places = max(PLACES * int(spark.conf.get("spark.sql.shuffle.partitions")), sizes.get(False, 0) // PLACE_BYTES, 1)
-    spans = _covered(_snippets(with_keys(False), passage), passage, places)
-    if True in sizes:
-        spans = spans.union(_counted(_windows(with_keys(True), passage), passage))
-    return spans.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    with scratch_folder(spark, "passage-keys") as folder:
+        _keys(texts, passage).write.parquet(f"{folder}/keys")
+        keys = spark.read.parquet(f"{folder}/keys")
+        often = keys.groupBy("key").agg(F.sum("times").alias("times"), F.sum("size").alias("size")).filter("times > 1")
+        often.select("key", "size", (F.col("size") > KEY_BYTES).alias("large")).write.parquet(f"{folder}/often")
+        often = spark.read.parquet(f"{folder}/often")
+        sizes = {r.large: r.size for r in often.groupBy("large").agg(F.sum("size").alias("size")).collect()}
+        keys.select("text_key", "key").join(often.select("key", "large"), "key").write.parquet(f"{folder}/wanted")
+        wanted = spark.read.parquet(f"{folder}/wanted")
+        # texts without any such key stay where they are
+        distinct = likely_among(texts, "text_key", wanted, "text_key").groupBy("text_key").agg(
+            F.count("*").alias("copies"), F.first("text").alias("text"))
+
+        def with_keys(large: bool) -> DataFrame:
+            own = wanted.filter(F.col("large") == large).groupBy("text_key").agg(F.collect_set("key").alias("wanted"))
+            return distinct.join(own, "text_key").select("text_key", "copies", "text", "wanted")
+
+        places = max(PLACES * int(spark.conf.get("spark.sql.shuffle.partitions")), sizes.get(False, 0) // PLACE_BYTES, 1)
+        spans = _covered(_snippets(with_keys(False), passage), passage, places)
+        if True in sizes:
+            spans = spans.union(_counted(_windows(with_keys(True), passage), passage))
+        spans.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans")).write.parquet(found)
+    return spark.read.parquet(found)
 
 
 def remove_repeated(df: DataFrame, text_col: str, passage: int = 200, into: str = "repeats") -> DataFrame:
@@ -187,7 +193,6 @@ def remove_repeated(df: DataFrame, text_col: str, passage: int = 200, into: str
     some of its bytes goes whole.  Null texts are empty.  A column of that name is replaced.
     """
     rows = df.drop(into)
-    key = F.unhex(F.md5(rows[text_col].cast("binary")))
     found = repeated_spans(rows, text_col, passage).withColumnsRenamed({"text_key": "repeated_key", "spans": "repeated_spans"})
 
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -205,8 +210,13 @@ def remove_repeated(df: DataFrame, text_col: str, passage: int = 200, into: str
 
     # declared nondeterministic, or each use of a field would run it again
     cut = F.pandas_udf(cut, "removed array<struct<begin: long, end: long>>, kept binary, text string").asNondeterministic()
-    joined = rows.join(found, key == found["repeated_key"], "left")
-    return joined.select(*(rows[c] for c in rows.columns), cut(rows[text_col], found["repeated_spans"]).alias(into))
+    keyed = rows.select(F.struct(*(rows[c] for c in rows.columns)).alias("row"), F.unhex(F.md5(rows[text_col].cast("binary"))).alias("key"))
+    # only rows that may lose something are shuffled to meet their spans
+    some = likely_among(keyed, "key", found, "repeated_key").join(found, F.col("key") == F.col("repeated_key"), "left")
+    none = likely_among(keyed, "key", found, "repeated_key", among=False).withColumn(
+        "repeated_spans", F.lit(None).cast(found.schema["repeated_spans"].dataType))
+    both = some.select("row", "repeated_spans").union(none.select("row", "repeated_spans"))
+    return both.select("row.*", cut(F.col("row")[text_col], F.col("repeated_spans")).alias(into))
 
 
 def corpus_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
