@@ -104,7 +104,7 @@ def least_between(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> n
         step *= 2
     level = np.frexp(np.maximum(ends - begins + 1, 1).astype(np.float64))[1] - 1
     out = np.zeros(len(begins), values.dtype)
-    for k in np.unique(level):
+    for k in np.flatnonzero(np.bincount(level)):
         rows = np.flatnonzero((level == k) & (ends >= begins))
         out[rows] = np.minimum(table[k][begins[rows]], table[k][ends[rows] - (1 << int(k)) + 1])
     return out
@@ -224,7 +224,8 @@ def repeated_starts(strings: list[bytes], width: int, folder: str) -> np.ndarray
 
     Matches never run over the end of a string.
     """
-    joined = np.frombuffer(b"\0".join([*strings, b"\0"]), np.uint8).astype(np.int32) + 2
+    # numpy orders 16-bit numbers several times faster than longer ones
+    joined = np.frombuffer(b"\0".join([*strings, b"\0"]), np.uint8).astype(np.int16) + 2
     joined[np.cumsum([len(s) + 1 for s in strings]) - 1] = 1
     joined[-1] = 0
     marked = np.zeros(len(joined), bool)

@@ -42,8 +42,11 @@ def _least_over(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
     return pick(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def window_runs(data: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one key: first window, last window, key, and how often its gram occurs (2 for more)."""
+def window_runs(data: np.ndarray, passage: int, count: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one key: first window, last window, key, and how often its gram occurs (2 for more).
+
+    The last takes half of the time and is empty without ``count``.
+    """
     gram = max(1, passage // 3)  # longer ones rule out more windows, but make more runs
     empty = np.zeros(0, np.int64)
     if len(data) < passage:
@@ -54,6 +57,8 @@ def window_runs(data: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray,
     keys = _least_over(hashes, span)
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     last = np.append(first[1:], len(keys)) - 1
+    if not count:
+        return first, last, keys[first].view(np.int64), empty
     # a gram is some window's least one if it equals the greatest key among the windows around it
     around = np.concatenate([np.zeros(span - 1, keys.dtype), keys, np.zeros(span - 1, keys.dtype)])
     chosen = np.flatnonzero(hashes == _least_over(around, span, np.maximum))
@@ -80,7 +85,7 @@ def _snippets(texts: DataFrame, passage: int) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 data = as_bytes(batch.column(2)[i].as_py())
-                first, last, keys, _ = window_runs(data, passage)
+                first, last, keys, _ = window_runs(data, passage, count=False)
                 wanted = np.flatnonzero(np.isin(keys, batch.column(3)[i].values.to_numpy()))
                 yield {"text_key": batch.column(0).take(pa.array(np.full(len(wanted), i))), "copies": np.full(len(wanted), batch.column(1)[i].as_py()),
                        "key": keys[wanted], "begin": first[wanted],
@@ -97,7 +102,7 @@ def _windows(texts: DataFrame, passage: int) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 data = as_bytes(batch.column(2)[i].as_py())
-                first, last, keys, _ = window_runs(data, passage)
+                first, last, keys, _ = window_runs(data, passage, count=False)
                 wanted = np.isin(keys, batch.column(3)[i].values.to_numpy())
                 begins = np.flatnonzero(np.repeat(wanted, last - first + 1))
                 running = prefix_hashes(data)
