Merge only companies that share a group in merged_company_records

Symptom: merged_company_records shuffled about 13 times what it reads; every field of every company was sent to its group through four shuffles.
Evidence: over 0.08 GB it wrote 1058 MB of shuffle data and read 1084 MB, nearly all of it field values, each carried twice, as bytes and as text.
Fix: companies in a group of their own keep their current fields and skip the merge; a bitmap of at most 4 MB tells them apart. The others carry each value once, as bytes.
Effect: at 1 GB of input CPU 893 -> 885 s, shuffle 9.55 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.83 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 437 -> 436 MB; at 6 GB of input CPU 3465 -> 2882 s, shuffle 56.90 -> 30.50 GB, spill 0.00 -> 0.00 GB, read 19.08 -> 23.76 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 862 -> 665 s, shuffle 8.47 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.87 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 437 -> 436 MB.

@@ -10,7 +10,7 @@ from cellwright.functions.numbers import lenient_integer
 from cellwright.functions.text import strip_controls, utf8_text
 from cellwright.operators import cells as C
 from cellwright.operators.components import connected_components
-from cellwright.operators.enrich import hot_key_join, is_one
+from cellwright.operators.enrich import hot_key_join, is_one, likely_among
 from cellwright.operators.fuzzy import close_texts
 from cellwright.session import new_output_path
 from cellwright.sources.lines import delimited_ingest
@@ -61,6 +61,31 @@ def company_groups_by_website(spark: SparkSession, tables_dir: str) -> DataFrame
     return member.join(sizes, "group_id").select("row_key", "group_id", "group_size")
 
 
+def merged_fields(cells: DataFrame, members: DataFrame) -> DataFrame:
+    """The latest filled value of every field of each group, from company cells and each company's ``group_id``.
+
+    The fields of a company in a group of its own are its record already, so only companies that
+    share a group are shuffled to it.
+    """
+    joined = members.filter("row_key <> group_id")
+    grouped = joined.select("row_key").union(joined.select("group_id").distinct())
+    cells = cells.filter("family = 'info' AND row_key IS NOT NULL")
+    text = utf8_text(F.col("value"))
+
+    def filled(among: bool) -> DataFrame:
+        current = C.latest_cells(likely_among(cells, "row_key", grouped, "row_key", among))
+        return current.filter(strip_controls(text) != "").select("row_key", "qualifier", "value", "ts")
+
+    alone = filled(among=False).select(
+        F.col("row_key").alias("group_id"), "qualifier", text.alias("value"), "ts", F.col("row_key").alias("source"), F.lit(1).cast("long").alias("n_values"))
+    # equal values first, each with its latest time and the first company that has it from then
+    values = filled(among=True).join(members, "row_key").groupBy("group_id", "qualifier", "value").agg(
+        F.max("ts").alias("ts"), F.min_by("row_key", F.struct(-F.col("ts"), F.col("row_key"))).alias("source"))
+    merged = values.groupBy("group_id", "qualifier").agg(
+        F.max(F.struct("ts", "value", "source")).alias("latest"), F.count_distinct(text).alias("n_values"))
+    return alone.union(merged.select("group_id", "qualifier", utf8_text(F.col("latest.value")).alias("value"), "latest.ts", "latest.source", "n_values"))
+
+
 def merged_company_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One record for each group of companies that share a website, with the latest filled value of every field.
 
@@ -69,15 +94,8 @@ def merged_company_records(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out = out_dir or new_output_path(spark, "merged_companies")
     write_overwrite(company_groups_by_website(spark, tables_dir).select("row_key", "group_id"), f"{out}/members")
-    members = spark.read.parquet(f"{out}/members")
-    current = C.latest_cells(read_table(spark, tables_dir, "company_cells").filter("family = 'info'"))
-    filled = current.withColumn("text", utf8_text(F.col("value"))).filter(strip_controls(F.col("text")) != "")
-    # equal values first, each with its latest time and the first company that has it from then
-    values = filled.join(members, "row_key").groupBy("group_id", "qualifier", "text", "value").agg(
-        F.max("ts").alias("ts"), F.min_by("row_key", F.struct(-F.col("ts"), F.col("row_key"))).alias("source"))
-    records = values.groupBy("group_id", "qualifier").agg(
-        F.max(F.struct("ts", "value", "text", "source")).alias("latest"), F.count_distinct("text").alias("n_values"))
-    write_overwrite(records.select("group_id", "qualifier", F.col("latest.text").alias("value"), "latest.ts", "latest.source", "n_values"), f"{out}/records")
+    records = merged_fields(read_table(spark, tables_dir, "company_cells"), spark.read.parquet(f"{out}/members"))
+    write_overwrite(records, f"{out}/records")
     return spark.read.parquet(f"{out}/records")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from cellwright.plans import company_reports as R
+from cellwright.sources.cell_store import CELL_SCHEMA
 from cellwright.sources.lines import delimited_ingest
 from tests.brute import strip_edges, swap_distance
 
@@ -37,6 +38,30 @@ def test_merged_records(spark, odd, scratch):
     assert {tuple(r) for r in spark.read.parquet(f"{scratch}/merged/members").collect()} == set(group.items())
 
 
+def rows_dealt_by(node, column):
+    """Rows written by the exchanges of an executed plan that deal them out by ``column`` among others."""
+    name = node.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return rows_dealt_by(node.executedPlan(), column)
+    if name.endswith("QueryStageExec"):
+        return rows_dealt_by(node.plan(), column)
+    own = name == "ShuffleExchangeExec" and f"{column}#" in node.outputPartitioning().toString()
+    return sum(rows_dealt_by(node.children().apply(i), column) for i in range(node.children().size())) + (
+        node.metrics().apply("shuffleRecordsWritten").value() if own else 0)
+
+
+def test_only_companies_that_share_a_group_are_shuffled_to_it(spark):
+    # Made-up companies: a and b share a group, 200 others stand alone; b has a damaged name, a cell comes without key.
+    lone = [(f"c{i:03}", "name", b"C", 1) for i in range(200)]
+    rows = [("a", "name", b"A?", 5), ("b", "name", b"A\xff", 5), ("b", "name", b"B", 4), ("a", "tel", b" ", 9), ("b", "tel", b"1", 2), (None, "tel", b"2", 3), *lone, *lone]
+    cells = spark.createDataFrame([(k, "info", q, bytearray(v), ts) for k, q, v, ts in rows], CELL_SCHEMA)
+    members = spark.createDataFrame([("a", "a"), ("b", "a"), *((k, k) for k, *_ in lone)], "row_key string, group_id string")
+    records = R.merged_fields(cells, members)
+    assert sorted(map(tuple, records.collect())) == sorted(
+        [("a", "name", "A\ufffd", 5, "b", 2), ("a", "tel", "1", 2, "b", 1), *((k, "name", "C", 1, k, 1) for k, *_ in lone)])
+    assert 0 < rows_dealt_by(records._jdf.queryExecution().executedPlan(), "group_id") < 20
+
+
 def test_contacts_match_the_closest_person(spark, odd):
     lines = delimited_ingest(spark.read.parquet(f"{odd}/contact_lines.parquet"), ",", ["key", "name", "age"]).collect()
     contacts = Counter(n for r in lines if (n := strip_edges((r.name or "").lower())))
