@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellwright.functions.text import utf8_text
 from cellwright.plans.companies import STORES, enrich_stores
-from cellwright.session import new_output_path
+from cellwright.session import new_output_path, scratch_folder
 from cellwright.sources.tables import read_table
 
 #: 25 December 2022, in epoch milliseconds.
@@ -22,11 +22,11 @@ LAST_UPDATE = 1671926400000
 
 def named_companies(cells: DataFrame, since: int, qualifiers: list[str]) -> DataFrame:
     """Companies (``row_key``) that records with new cells name in ``company_id`` now or did before."""
-    cells = cells.filter("family = 'info'")
-    touched = cells.filter((F.col("ts") >= since) & F.col("qualifier").isin(qualifiers)).select("row_key").distinct()
-    version = F.struct("ts", "value")
-    links = cells.filter("qualifier = 'company_id'").join(touched, "row_key", "left_semi").groupBy("row_key").agg(
-        F.max(F.when(F.col("ts") < since, version)).alias("before"), F.max(version).alias("after"))
+    cells = cells.filter((F.col("family") == "info") & F.col("qualifier").isin(qualifiers) & F.col("row_key").isNotNull())
+    version, is_link = F.struct("ts", "value"), F.col("qualifier") == "company_id"
+    links = cells.groupBy("row_key").agg(
+        F.bool_or(F.col("ts") >= since).alias("touched"),
+        F.max(F.when(is_link & (F.col("ts") < since), version)).alias("before"), F.max(F.when(is_link, version)).alias("after")).filter("touched")
     return links.select(F.explode(F.array("before.value", "after.value")).alias("value")).filter("value is not null").select(
         utf8_text(F.col("value")).alias("row_key"))
 
@@ -61,16 +61,15 @@ def refresh_company_collection(spark: SparkSession, tables_dir: str, since: int
     enrich_stores(*(cells.filter(F.col("ts") < since) for cells in stores), tz).write.parquet(f"{out}/before")
     before = spark.read.parquet(f"{out}/before")
     touched_companies(*stores, since).write.parquet(f"{out}/touched")
-
-    def enriched(keys: DataFrame) -> DataFrame:
-        company, person, email, phone = stores
-        return enrich_stores(company.join(keys, "row_key", "left_semi"), person, email, phone.join(keys, "row_key", "left_semi"), tz)
-
     touched = spark.read.parquet(f"{out}/touched")
+    company, person, email, phone = stores
     old = before.join(touched, before["id"] == touched["row_key"], "left_semi")
-    changed_companies(old, enriched(touched)).write.parquet(f"{out}/changes")
-    changes = spark.read.parquet(f"{out}/changes")
-    enriched(changes.select(F.col("id").alias("row_key"))).write.parquet(f"{out}/replaced")
+    with scratch_folder(spark, "renewed_companies") as folder:
+        enrich_stores(company.join(touched, "row_key", "left_semi"), person, email, phone.join(touched, "row_key", "left_semi"), tz).write.parquet(folder)
+        new = spark.read.parquet(folder)
+        changed_companies(old, new).write.parquet(f"{out}/changes")
+        changes = spark.read.parquet(f"{out}/changes")
+        new.join(changes, "id", "left_semi").write.parquet(f"{out}/replaced")
     return changes
 
 

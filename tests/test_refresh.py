@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from cellwright.plans import companies as P
+from cellwright.plans import refresh
 from cellwright.plans.refresh import LAST_UPDATE, refresh_company_collection, refreshed_collection
+from cellwright.sources.cell_store import CELL_SCHEMA
 from cellwright.sources.tables import read_table
 
 
@@ -31,6 +33,24 @@ def test_refresh_equals_a_full_run(spark, odd, scratch):
         assert tuple(r) == (i, "replace" if i in old else "add", sum(old.get(i, Counter()).values()), sum(new[i].values()), *staff)
 
 
+def test_each_collection_is_enriched_once(spark, odd, scratch, monkeypatch):
+    enriched = []
+    monkeypatch.setattr(refresh, "enrich_stores", lambda *stores: enriched.append(stores) or P.enrich_stores(*stores))
+    refresh_company_collection(spark, odd, out_dir=f"{scratch}/c")
+    assert len(enriched) == 2
+
+
+def test_companies_named_by_touched_records_in_one_scan(spark, scratch):
+    # Made-up links: p moves from a to b, q has a new name only, r is new, s lost its key.
+    rows = [("p", "company_id", b"a", 1), ("p", "company_id", b"b", 9), ("q", "company_id", b"c", 1), ("q", "name", b"Q", 9), ("r", "company_id", b"d", 5), (None, "company_id", b"e", 9)]
+    spark.createDataFrame([(k, "info", q, bytearray(v), ts) for k, q, v, ts in rows], CELL_SCHEMA).write.parquet(f"{scratch}/links")
+    cells = spark.read.parquet(f"{scratch}/links")
+    for qualifiers, want in ((["company_id"], ["a", "b", "d"]), (["company_id", "name"], ["a", "b", "c", "c", "d"])):
+        found = refresh.named_companies(cells, 5, qualifiers)
+        assert sorted(r.row_key for r in found.collect()) == want
+        assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_a_person_who_moves_changes_both_companies(spark, scratch):
     def cells(*rows):
         return spark.createDataFrame([(k, "info", q, bytearray(v.encode()), ts) for k, q, v, ts in rows], "row_key string, family string, qualifier string, value binary, ts long")
