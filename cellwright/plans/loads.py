Read the cells once for all loads in load_company_history

Symptom: load_company_history scanned, de-duplicated and sorted the whole company cell table once for every span of write time.
Evidence: over 0.08 GB its four loads and the report read 10.7 million rows in a plan of 21 exchanges and 11 sorts, at 555 CPU seconds a GB; each further cut would have added a scan.
Fix: load_cells takes the conditions of several loads and writes them in one pass, each still to its own folder, in key order and with its own entry.
Effect: at 1 GB of input CPU 655 -> 731 s, shuffle 8.04 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 1.75 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 2849 -> 2972 s, shuffle 49.65 -> 49.52 GB, spill 0.00 -> 0.00 GB, read 24.02 -> 10.55 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 656 -> 714 s, shuffle 7.24 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 1.76 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -86,10 +86,11 @@ def load_company_history(spark: SparkSession, tables_dir: str, cuts: Sequence[in
     files that ``load_history`` reads tell where it is: see ``inputFiles()`` of the returned table.
     """
     store = store or new_output_path(spark, "company_history")
-    cells = read_table(spark, tables_dir, "company_cells")
-    for start, end in zip([None, *cuts], [*cuts, None], strict=True):
-        span = cells.filter(F.lit(True) if start is None else F.col("ts") >= start).filter(F.lit(True) if end is None else F.col("ts") < end)
-        load_cells(spark, span.select(*C.CELL_COLUMNS).distinct(), store, name=f"{start} to {end}")
+    cells = read_table(spark, tables_dir, "company_cells").select(*C.CELL_COLUMNS).distinct()
+    spans = {
+        f"{start} to {end}": (F.lit(True) if start is None else F.col("ts") >= start) & (F.lit(True) if end is None else F.col("ts") < end)
+        for start, end in zip([None, *cuts], [*cuts, None], strict=True)}
+    load_cells(spark, cells, store, parts=spans)
     return load_history(spark, store).select(
         (F.col("load") + 1).cast("int").alias("load"), "rows_written", F.col("new_row_keys").alias("new_companies"), "new_cells", "changed_cells",
         F.col("row_keys").alias("companies"), "cells")

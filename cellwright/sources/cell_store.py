@@ -9,8 +9,9 @@ leaves files that nobody reads, and it can simply be run again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellwright.operators import cells as C
@@ -40,21 +41,42 @@ def stored_cells(spark: SparkSession, store: str) -> DataFrame:
 
 
 def load_cells(spark: SparkSession, cells: DataFrame, store: str, incoming_wins: bool = False, name: str | None = None,
-               restarts: bool = False) -> DataFrame:
+               restarts: bool = False, parts: Mapping[str, Column] | None = None) -> DataFrame:
     """Add cells to a store, created if absent, and return those of this load.
 
     For a cell that the store has already the newest ``ts`` wins, or the incoming cell when
     ``incoming_wins``.  A load whose ``name`` the store has already is not repeated.  Loads into
     one store must follow each other.
+
+    ``parts`` makes several loads in turn of one pass over the cells: each name takes the cells that
+    meet its condition and none before it.  Cells that meet none are left out.
     """
     loads = spark.read.schema(LOAD_SCHEMA).parquet(f"{store}/loads") if path_exists(spark, f"{store}/loads") else None
-    done = loads.filter(F.col("name") == name).first() if loads and name is not None else None
-    if done is None:
-        number = 0 if loads is None else loads.agg(F.max("load")).first()[0] + 1
-        done = {"load": number, "attempt": uuid.uuid4().hex, "overrides": incoming_wins, "restarts": restarts, "name": name}
-        C.sort_cells_for_export(cells.select(*C.CELL_COLUMNS)).write.parquet(f"{store}/cells/{_path(done)}")
-        spark.createDataFrame([tuple(done.values())], LOAD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/loads")
-    return spark.read.schema(CELL_SCHEMA).parquet(f"{store}/cells/{_path(done)}")
+    names = [name] if parts is None else list(parts)
+    done = {load["name"]: load for load in loads.filter(F.col("name").isin(names)).collect()} if loads else {}
+    missing = [n for n in names if n not in done]
+    if missing:
+        first, attempt = 0 if loads is None else loads.agg(F.max("load")).first()[0] + 1, uuid.uuid4().hex
+        new = {n: {"load": i, "attempt": attempt, "overrides": incoming_wins, "restarts": restarts, "name": n} for i, n in enumerate(missing, first)}
+        if parts is None:
+            C.sort_cells_for_export(cells.select(*C.CELL_COLUMNS)).write.parquet(f"{store}/cells/{_path(new[name])}")
+        else:
+            _write_parts(cells, store, {n: parts[n] for n in missing}, new)
+        spark.createDataFrame([tuple(load.values()) for load in new.values()], LOAD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/loads")
+        done |= new
+    return spark.read.schema(CELL_SCHEMA).parquet(*(f"{store}/cells/{_path(done[n])}" for n in names))
+
+
+def _write_parts(cells: DataFrame, store: str, parts: Mapping[str, Column], loads: Mapping[str, dict]) -> None:
+    """Write the cells of several loads, each to its own folder and sorted there."""
+    load = F.coalesce(*(F.when(condition, F.lit(loads[n]["load"])) for n, condition in parts.items()))
+    own = next(iter(loads.values()))
+    order = ["load", *C.CELL_KEY]
+    cells.select(*C.CELL_COLUMNS, load.alias("load")).filter("load is not null").repartitionByRange(*order).sortWithinPartitions(*order).withColumns(
+        {"overrides": F.lit(own["overrides"]), "attempt": F.lit(own["attempt"])}).write.mode("append").partitionBy("load", "overrides", "attempt").parquet(f"{store}/cells")
+    for empty in loads.values():
+        if not path_exists(cells.sparkSession, path := f"{store}/cells/{_path(empty)}"):
+            cells.sparkSession.createDataFrame([], CELL_SCHEMA).write.parquet(path)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from cellwright.operators import cells as C
 from cellwright.plans import companies, loads
 from cellwright.sources.cell_store import CELL_SCHEMA, compact_store, load_cells, load_history, read_store
@@ -41,6 +43,32 @@ def test_store_equals_merging_load_by_load(spark, scratch):
     assert load_history(spark, store).count() == 2  # the compaction and the load after it
 
 
+def test_parts_are_loads_of_their_own_from_one_pass(spark, scratch):
+    store, read = f"{scratch}/store", spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    rows = [(f"k{i % 97:02}", "info", "q", bytearray(str(i).encode()), i % 40) for i in range(4000)]
+    cells = spark.createDataFrame(rows, CELL_SCHEMA).withColumn("value", F.udf(seen, "binary").asNondeterministic()("value")).distinct()
+    parts = {"old": F.col("ts") < 10, "none": F.col("ts") < 0, "new": F.col("ts") < 30}
+    assert load_cells(spark, cells, store, parts=parts).count() == 3000 and read.value == 4000
+    history = [tuple(r)[:2] for r in load_history(spark, store).orderBy("load").collect()]
+    assert history == [(0, 1000), (1, 0), (2, 2000)]
+    names = {r.name: r.load for r in spark.read.parquet(f"{store}/loads").collect()}
+    assert names == {"old": 0, "none": 1, "new": 2}
+    for load in (0, 2):
+        parquet = sorted(files(f"{store}/cells/load={load}"))
+        keys = [r.row_key for name in parquet for r in spark.read.parquet(name).collect()]
+        assert keys == sorted(keys)
+    before = files(store)
+    assert load_cells(spark, cells, store, parts=parts | {"rest": F.col("ts") >= 30}).count() == 4000
+    assert load_cells(spark, cells, store, name="new").count() == 2000
+    after = files(f"{store}/cells")
+    assert all(after[name] == time for name, time in before.items() if "/cells/" in name) and load_history(spark, store).count() == 4
+
+
 def test_company_history_adds_up_to_the_latest_cells(spark, odd, scratch):
     store = f"{scratch}/history"
     first = loads.load_company_history(spark, odd, store=store)
